@@ -169,3 +169,110 @@ def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     m = _models(spark, folder)
     rated = reports.invoice_rating(reports.active_month_spine(m.customers), m.subscriptions, m.plans, m.usage)
     return reports.history_backfill(rated, m.tables.billing_records)
+
+
+# Change log --------------------------------------------------------------------
+
+def _start_tables(t: TableSource, names=None) -> dict[str, DataFrame]:
+    from carrierlake.specs import TABLE_NAMES
+    return {n: t.raw(n) for n in (names or TABLE_NAMES)}
+
+
+def change_log_routing(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic: its target table, whether it is replicated, records, tombstones, redeliveries."""
+    from pyspark.sql import functions as F
+
+    from carrierlake.sources.changelog import target_table
+    from carrierlake.specs import TABLE_NAMES
+    log = TableSource(spark, folder).change_log()
+    per_record = log.groupBy("topic", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.col("value").isNull()).alias("tombstone"))
+    return per_record.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("tombstone").alias("tombstones"),
+        F.sum(F.col("n") - 1).cast("bigint").alias("redeliveries"),
+    ).select("topic", target_table("topic").alias("target_table"),
+             target_table("topic").isin(*TABLE_NAMES).alias("allowed"),
+             "records", "tombstones", "redeliveries")
+
+
+def change_unwrap(spark: SparkSession, folder: str) -> DataFrame:
+    """Each decodable record of a replicated table: table, position, op, key and change time."""
+    from pyspark.sql import functions as F
+
+    from carrierlake.plans.sync import parse_change_log
+    from carrierlake.sources.changelog import distinct_records
+    parsed = parse_change_log(distinct_records(TableSource(spark, folder).change_log()))
+    good = parsed.where(F.col("value").isNotNull() & F.col("error").isNull())
+    return good.select("target_table", "partition", "offset", "op", "row_key", "cdc_ts")
+
+
+def cdc_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Undecodable records of the replicated tables, each once, with an error note."""
+    from carrierlake.plans.sync import parse_change_log
+    from carrierlake.sources.changelog import dead_letters, distinct_records
+    parsed = parse_change_log(distinct_records(TableSource(spark, folder).change_log()))
+    return dead_letters(parsed).drop("context")
+
+
+def change_decode_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing change records decoded to typed Spark values."""
+    from pyspark.sql import functions as F
+
+    from carrierlake.plans.sync import parse_change_log
+    from carrierlake.sources.changelog import decode_images, distinct_records
+    from carrierlake.specs import BILLING_RECORDS
+    parsed = parse_change_log(distinct_records(TableSource(spark, folder).change_log()))
+    good = parsed.where((F.col("target_table") == "billing_records") & F.col("value").isNotNull()
+                        & F.col("error").isNull())
+    d = decode_images(good, BILLING_RECORDS)
+    money = [F.col(c).cast("decimal(10,2)").alias(c)
+             for c in ("base_charge", "overage_charge", "discount_amount", "total_amount")]
+    return d.select(
+        F.col("_partition").alias("partition"), F.col("_offset").alias("offset"), F.col("_cdc_op").alias("op"),
+        "bill_id", "customer_id", F.date_from_unix_date(F.col("billing_month").cast("int")).alias("billing_month"),
+        *money, "payment_status",
+        F.date_from_unix_date(F.col("payment_date").cast("int")).alias("payment_date"),
+        F.timestamp_millis("created_at").alias("created_at"))
+
+
+def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    from carrierlake.operators.cdc import snapshot_changes as build
+    return build(_start_tables(TableSource(spark, folder)))
+
+
+def _sync(spark: SparkSession, folder: str, names=None) -> dict[str, str]:
+    from carrierlake.plans.sync import sync_change_log
+    from carrierlake.session import scratch_path
+    t = TableSource(spark, folder)
+    start = _start_tables(t, names)
+    return sync_change_log(spark, start, t.change_log(), scratch_path(spark, "cdc-sync"),
+                           tables=tuple(start))
+
+
+def cdc_raw_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the sync into a fresh folder and summarises the written tables per key."""
+    from carrierlake.plans.sync import table_summary
+    paths = _sync(spark, folder)
+    return table_summary({n: spark.read.parquet(p) for n, p in paths.items()})
+
+
+def cdc_customers_state(spark: SparkSession, folder: str) -> DataFrame:
+    from carrierlake.specs import CUSTOMERS
+    paths = _sync(spark, folder, ["customers"])
+    return spark.read.parquet(paths["customers"]).select(*CUSTOMERS.column_names, "_cdc_op", "_cdc_ts",
+                                                         "_loaded_at")
+
+
+def cdc_upsert_usage(spark: SparkSession, folder: str) -> DataFrame:
+    from carrierlake.specs import USAGE_RECORDS
+    paths = _sync(spark, folder, ["usage_records"])
+    return spark.read.parquet(paths["usage_records"]).select(*USAGE_RECORDS.column_names, "_cdc_op", "_cdc_ts")
+
+
+def schema_evolution_merge(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import functions as F
+    paths = _sync(spark, folder, ["customers"])
+    df = spark.read.parquet(paths["customers"])
+    deleted = F.col("__deleted") if "__deleted" in df.columns else F.lit(None).cast("string")
+    return df.select("customer_id", "_cdc_op", deleted.alias("__deleted"))
