@@ -276,3 +276,64 @@ def schema_evolution_merge(spark: SparkSession, folder: str) -> DataFrame:
     df = spark.read.parquet(paths["customers"])
     deleted = F.col("__deleted") if "__deleted" in df.columns else F.lit(None).cast("string")
     return df.select("customer_id", "_cdc_op", deleted.alias("__deleted"))
+
+
+# Business events -------------------------------------------------------------------
+
+EVENT_TABLES = ("customers", "customer_subscriptions", "usage_records", "billing_records", "support_tickets",
+                "network_quality")
+
+
+def _events(spark: SparkSession, folder: str):
+    from carrierlake.operators.events import EventApplication
+    t = TableSource(spark, folder)
+    return EventApplication(t.business_events(), {n: t.raw(n) for n in EVENT_TABLES})
+
+
+def event_apply(spark: SparkSession, folder: str) -> DataFrame:
+    return _events(spark, folder).outcomes.drop("reason")
+
+
+def event_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return _events(spark, folder).rejects()
+
+
+def usage_accumulate(spark: SparkSession, folder: str) -> DataFrame:
+    return _events(spark, folder).usage_totals()
+
+
+def billing_apply_append(spark: SparkSession, folder: str) -> DataFrame:
+    return _events(spark, folder).billing_appended()
+
+
+def billing_apply_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return _events(spark, folder).billing_upserted()
+
+
+def ticket_open(spark: SparkSession, folder: str) -> DataFrame:
+    return _events(spark, folder).new_tickets()
+
+
+def ticket_close(spark: SparkSession, folder: str) -> DataFrame:
+    return _events(spark, folder).closed_tickets()
+
+
+def network_reading_append(spark: SparkSession, folder: str) -> DataFrame:
+    return _events(spark, folder).new_readings()
+
+
+def signup_apply(spark: SparkSession, folder: str) -> DataFrame:
+    return _events(spark, folder).signup_decisions()
+
+
+def signup_customer_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _events(spark, folder).signup_customer_rows()
+
+
+def churn_apply(spark: SparkSession, folder: str) -> DataFrame:
+    return _events(spark, folder).churns().select("customer_id", "churn_date", "churn_reason",
+                                                  "subscriptions_ended")
+
+
+def customers_after_events(spark: SparkSession, folder: str) -> DataFrame:
+    return _events(spark, folder).customers_after()
