@@ -337,3 +337,83 @@ def churn_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 def customers_after_events(spark: SparkSession, folder: str) -> DataFrame:
     return _events(spark, folder).customers_after()
+
+
+# Data quality and materialisation -------------------------------------------------
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    from carrierlake.operators.constraints import check_constraints
+    return check_constraints(_start_tables(TableSource(spark, folder)))
+
+
+def mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuilds the marts as tables under a fresh folder in the shared checkpoint area."""
+    from carrierlake.plans.refresh import refresh_marts
+    from carrierlake.session import scratch_path
+    return refresh_marts(spark, TableSource(spark, folder), scratch_path(spark, "marts"))
+
+
+# Streams ------------------------------------------------------------------------------
+
+def stream_usage_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the usage-totals stream over the event table to completion and reads its result."""
+    from carrierlake.session import scratch_path
+    from carrierlake.sources.tables import table_path
+    from carrierlake.streaming.aggregates import start_usage_totals
+    root = scratch_path(spark, "usage-totals")
+    start_usage_totals(spark, table_path(folder, "business_events"), f"{root}/out", f"{root}/checkpoint") \
+        .awaitTermination()
+    return spark.read.parquet(f"{root}/out")
+
+
+def stream_enriched_events(spark: SparkSession, folder: str) -> DataFrame:
+    from carrierlake.session import scratch_path
+    from carrierlake.sources.tables import table_path
+    from carrierlake.streaming.aggregates import current_plan_per_customer, start_enrichment
+    t = TableSource(spark, folder)
+    static = current_plan_per_customer(
+        reports.active_customer_plans(t.customers, t.customer_subscriptions, t.subscription_plans))
+    root = scratch_path(spark, "enriched-events")
+    start_enrichment(spark, table_path(folder, "business_events"), static, f"{root}/out", f"{root}/checkpoint") \
+        .awaitTermination()
+    return spark.read.parquet(f"{root}/out")
+
+
+def run_event_stream(spark: SparkSession, folder: str, events_path: str | None = None,
+                     max_files_per_trigger: int | None = None):
+    """Runs event application as a stream to completion; returns the versioned state."""
+    from carrierlake.session import scratch_path
+    from carrierlake.sources.tables import table_path
+    from carrierlake.streaming.events import start_event_stream
+    t = TableSource(spark, folder)
+    root = scratch_path(spark, "event-stream")
+    query, sink = start_event_stream(spark, events_path or table_path(folder, "business_events"),
+                                     {n: t.raw(n) for n in EVENT_TABLES}, f"{root}/state", f"{root}/checkpoint",
+                                     max_files_per_trigger)
+    query.awaitTermination()
+    return sink.state
+
+
+def stream_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from carrierlake.streaming.events import event_counts
+    return event_counts(run_event_stream(spark, folder).read("outcomes"))
+
+
+def mart_refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Syncs the change log as a stream, rebuilding the marts every 300 s and once more at the end."""
+    from carrierlake.plans.refresh import refresh_marts
+    from carrierlake.session import scratch_path
+    from carrierlake.sources.tables import FrameSource, table_path
+    from carrierlake.streaming.cdc import PeriodicMartRefresh, start_cdc_stream
+    t = TableSource(spark, folder)
+    root = scratch_path(spark, "mart-refresh-stream")
+    results = {}
+
+    def rebuild(tables):
+        results["last"] = refresh_marts(spark, FrameSource(spark, tables), f"{root}/marts").collect()
+    refresher = PeriodicMartRefresh(rebuild, interval=300.0)
+    query, sink = start_cdc_stream(spark, table_path(folder, "change_log"), _start_tables(t), f"{root}/sync",
+                                   f"{root}/checkpoint", on_commit=refresher)
+    query.awaitTermination()
+    refresher.force(sink.current())
+    return spark.createDataFrame(results["last"], "model string, row_count bigint")

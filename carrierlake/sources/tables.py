@@ -41,3 +41,26 @@ class TableSource:
         if name in TABLES:
             return self.read(name)
         raise AttributeError(name)
+
+
+class FrameSource(TableSource):
+    """A ``TableSource`` over DataFrames already in hand (e.g. tables a stream keeps current)."""
+
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame]):
+        super().__init__(spark, "")
+        self.frames = frames
+
+    def read(self, name: str) -> DataFrame:
+        return self.frames[name]
+
+
+def stream_path(path: str) -> str:
+    """A path the file stream source accepts for a table stored as one file or as a folder.
+
+    The stream source treats a plain path as a base directory and rejects a
+    single file, but treats a glob pattern as a set of inputs; a one-character
+    class on the last character makes the path a pattern that still matches
+    only the table itself.
+    """
+    p = path.rstrip("/")
+    return f"{p[:-1]}[{p[-1]}]"
