@@ -370,7 +370,7 @@ class EventApplication:
         subs = self.tables["customer_subscriptions"].where(is_live("_cdc_op") & (F.col("is_active") == 1))
         return (subs.join(c, "customer_id")
                 .where(F.date_from_unix_date(F.col("start_date").cast("int")) <= F.col("first_churn_date"))
-                .select("subscription_id", F.col("first_churn_date").alias("end_date")))
+                .select("subscription_id", "customer_id", F.col("first_churn_date").alias("end_date")))
 
     def customers_after(self) -> DataFrame:
         existing = self.tables["customers"].where(is_live("_cdc_op")).select(

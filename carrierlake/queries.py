@@ -165,12 +165,20 @@ def invoice_rating(spark: SparkSession, folder: str) -> DataFrame:
     return reports.invoice_rating(reports.active_month_spine(m.customers), m.subscriptions, m.plans, m.usage)
 
 
-def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def history_backfill_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rated invoices of the last year that billing does not hold yet (nothing is written)."""
     m = _models(spark, folder)
     rated = reports.invoice_rating(reports.active_month_spine(m.customers), m.subscriptions, m.plans, m.usage)
     return reports.history_backfill(rated, m.tables.billing_records)
 
 
+def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserts the missing invoices into billing (new ids, published together); returns the inserted rows."""
+    inserted = history_backfill_candidates(spark, folder)
+    write_history_backfill(spark, folder)
+    return inserted
+
+
 # Change log --------------------------------------------------------------------
 
 def _start_tables(t: TableSource, names=None) -> dict[str, DataFrame]:
@@ -291,7 +299,9 @@ def _events(spark: SparkSession, folder: str):
 
 
 def event_apply(spark: SparkSession, folder: str) -> DataFrame:
-    return _events(spark, folder).outcomes.drop("reason")
+    """Applies the events, writing the updated tables and the quarantine; returns each event's outcome."""
+    paths = write_event_application(spark, folder)
+    return spark.read.parquet(paths["event_outcomes"]).select("event_id", "event_type", "customer_id", "outcome")
 
 
 def event_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,3 +427,22 @@ def mart_refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
     query.awaitTermination()
     refresher.force(sink.current())
     return spark.createDataFrame(results["last"], "model string, row_count bigint")
+
+
+# Jobs that write tables -----------------------------------------------------------
+
+def write_event_application(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Applies the business events to the tables in ``folder``; writes under the shared checkpoint folder."""
+    from carrierlake.plans.apply import apply_events
+    from carrierlake.session import scratch_path
+    t = TableSource(spark, folder)
+    return apply_events(spark, t.business_events(), {n: t.raw(n) for n in EVENT_TABLES},
+                        scratch_path(spark, "event-apply"))
+
+
+def write_history_backfill(spark: SparkSession, folder: str) -> dict[str, str]:
+    from carrierlake.plans.apply import backfill_history
+    from carrierlake.session import scratch_path
+    t = TableSource(spark, folder)
+    return backfill_history(spark, history_backfill_candidates(spark, folder), t.billing_records,
+                            scratch_path(spark, "history-backfill"))
