@@ -204,35 +204,45 @@ def change_log_routing(spark: SparkSession, folder: str) -> DataFrame:
              "records", "tombstones", "redeliveries")
 
 
-def change_unwrap(spark: SparkSession, folder: str) -> DataFrame:
-    """Each decodable record of a replicated table: table, position, op, key and change time."""
+def _parsed_once(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Parsed change records, one per (topic, partition, offset).
+
+    Repeated deliveries are identical copies, so one is kept after parsing.
+    The de-duplication also keeps filters on parse results from being pushed
+    below the spread of the input, which would parse every record in the
+    scan task.
+    """
     from pyspark.sql import functions as F
 
     from carrierlake.plans.sync import parse_change_log
     from carrierlake.sources.changelog import distinct_records
-    parsed = parse_change_log(distinct_records(TableSource(spark, folder).change_log()))
-    good = parsed.where(F.col("value").isNotNull() & F.col("error").isNull())
+    parsed = parse_change_log(TableSource(spark, folder).change_log())
+    return distinct_records(parsed.select("topic", "partition", "offset", "target_table", "error",
+                                          F.col("value").isNull().alias("tombstone"), *columns))
+
+
+def change_unwrap(spark: SparkSession, folder: str) -> DataFrame:
+    """Each decodable record of a replicated table: table, position, op, key and change time."""
+    from pyspark.sql import functions as F
+    good = _parsed_once(spark, folder, "op", "row_key", "cdc_ts").where(~F.col("tombstone") & F.col("error").isNull())
     return good.select("target_table", "partition", "offset", "op", "row_key", "cdc_ts")
 
 
 def cdc_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Undecodable records of the replicated tables, each once, with an error note."""
-    from carrierlake.plans.sync import parse_change_log
-    from carrierlake.sources.changelog import dead_letters, distinct_records
-    parsed = parse_change_log(distinct_records(TableSource(spark, folder).change_log()))
-    return dead_letters(parsed).drop("context")
+    from pyspark.sql import functions as F
+    bad = _parsed_once(spark, folder, "key", "value").where(~F.col("tombstone") & F.col("error").isNotNull())
+    return bad.select("topic", "partition", "offset", "key", "value", "error")
 
 
 def change_decode_billing(spark: SparkSession, folder: str) -> DataFrame:
     """Billing change records decoded to typed Spark values."""
     from pyspark.sql import functions as F
 
-    from carrierlake.plans.sync import parse_change_log
-    from carrierlake.sources.changelog import decode_images, distinct_records
+    from carrierlake.sources.changelog import decode_images
     from carrierlake.specs import BILLING_RECORDS
-    parsed = parse_change_log(distinct_records(TableSource(spark, folder).change_log()))
-    good = parsed.where((F.col("target_table") == "billing_records") & F.col("value").isNotNull()
-                        & F.col("error").isNull())
+    good = _parsed_once(spark, folder, "op", "cdc_ts", "image", "scales", "deleted_text").where(
+        (F.col("target_table") == "billing_records") & ~F.col("tombstone") & F.col("error").isNull())
     d = decode_images(good, BILLING_RECORDS)
     money = [F.col(c).cast("decimal(10,2)").alias(c)
              for c in ("base_charge", "overage_charge", "discount_amount", "total_amount")]
