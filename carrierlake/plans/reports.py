@@ -290,3 +290,32 @@ def history_backfill(rated: DataFrame, bills: DataFrame, as_of: str = DEFAULT_AS
                       "total_amount", dec("0.00", 10, 2).alias("discount_amount"),
                       F.lit("Pending").alias("payment_status"),
                       F.lit(None).cast("date").alias("payment_date"))
+
+
+# Churn-risk bands by lower score bound, highest first: (band, minimum score).
+RISK_BANDS = (("high", 50), ("medium", 25), ("low", 0))
+
+
+def revenue_at_risk_by_segment(dim: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Monthly revenue of retained customers per churn-risk band, plan type and state.
+
+    Sizes retention campaigns: for each segment, how many retained customers
+    there are, their combined mean monthly invoice amount, and their mean
+    risk score.  Revenue is reduced to one row per customer before the join.
+    """
+    score = F.col("churn_risk_score")
+    band = None
+    for name, low in RISK_BANDS:
+        band = F.when(score >= low, name) if band is None else band.when(score >= low, name)
+    per_customer = revenue.groupBy("customer_id").agg(F.sum("total_amount").alias("rev"),
+                                                      F.count("total_amount").alias("n"))
+    retained = dim.where(~F.col("is_churned")).select("customer_id", "plan_type", "state", "churn_risk_score",
+                                                       band.otherwise("low").alias("risk_band"))
+    j = retained.join(per_customer, "customer_id", "left")
+    monthly = rounded_ratio("rev", "n", 2, 2, 12)
+    return j.withColumn("monthly", F.coalesce(monthly, dec("0.00", 12, 2))).groupBy(
+        "risk_band", "plan_type", "state").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("monthly").cast("decimal(18,2)").alias("monthly_revenue_at_risk"),
+        mean_half_up("churn_risk_score", 2, precision=10).alias("avg_risk_score"),
+    )

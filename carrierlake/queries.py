@@ -456,3 +456,8 @@ def write_history_backfill(spark: SparkSession, folder: str) -> dict[str, str]:
     t = TableSource(spark, folder)
     return backfill_history(spark, history_backfill_candidates(spark, folder), t.billing_records,
                             scratch_path(spark, "history-backfill"))
+
+
+def revenue_at_risk_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return reports.revenue_at_risk_by_segment(m.dim_customers, m.monthly_revenue)
