@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carrierlake.specs import TABLES
+from carrierlake.specs import PLAN_CATALOG, TABLES
 
 STREAM_TABLES = ("change_log", "business_events")
 
@@ -64,3 +64,14 @@ def stream_path(path: str) -> str:
     """
     p = path.rstrip("/")
     return f"{p[:-1]}[{p[-1]}]"
+
+
+def plan_catalog(spark: SparkSession) -> DataFrame:
+    """The plan catalog the source database is seeded with, as a small dimension DataFrame."""
+    return spark.createDataFrame(
+        [(pid, name, kind, fee, gb, minutes, sms, intl) for pid, name, kind, fee, gb, minutes, sms, intl in
+         PLAN_CATALOG],
+        "plan_id int, plan_name string, plan_type string, monthly_fee string, data_limit_gb string, "
+        "call_minutes int, sms_limit int, international smallint",
+    ).selectExpr("plan_id", "plan_name", "plan_type", "CAST(monthly_fee AS DECIMAL(8,2)) AS monthly_fee",
+                 "CAST(data_limit_gb AS DECIMAL(6,2)) AS data_limit_gb", "call_minutes", "sms_limit", "international")

@@ -83,3 +83,11 @@ def test_rounded_ratio_halves_away_from_zero(spark, num, den, scale, in_scale, w
     schema = f"n decimal(20,{in_scale}), d bigint"
     got = one(spark, rounded_ratio("n", "d", scale, in_scale), schema, (Decimal(str(num)), den))
     assert got == (None if want is None else Decimal(want))
+
+
+def test_plan_catalog(spark):
+    from carrierlake.sources.tables import plan_catalog
+    rows = {r.plan_id: (r.plan_type, r.monthly_fee, r.data_limit_gb) for r in plan_catalog(spark).collect()}
+    assert len(rows) == 8
+    assert rows[1] == ("Prepaid", Decimal("9.99"), Decimal("2.00"))
+    assert rows[6] == ("Postpaid", Decimal("69.99"), None)
