@@ -113,8 +113,9 @@ class EventApplication:
     """All effects of one set of business events on a set of operational tables.
 
     ``tables`` maps table names to raw DataFrames.  Each property is a lazy
-    DataFrame; the prepared events, sign-up decisions and known-customer flags
-    are materialised once (in the shared checkpoint folder) and reused.
+    DataFrame; the sign-up decisions and the prepared events with their
+    known-customer flags are materialised once (in the shared checkpoint
+    folder) and reused.
     """
 
     def __init__(self, events: DataFrame, tables: dict[str, DataFrame]):
@@ -123,11 +124,9 @@ class EventApplication:
 
     @cached_property
     def signups(self) -> DataFrame:
-        return cut_lineage(resolve_signups(self.events_base, self.tables["customers"]))
-
-    @cached_property
-    def events_base(self) -> DataFrame:
-        return cut_lineage(prepare_events(self.raw_events))
+        # Copies of an event are identical, so sign-ups can be picked out before de-duplication.
+        new_customers = prepare_events(self.raw_events.where(F.col("event_type") == "new_customer"))
+        return cut_lineage(resolve_signups(new_customers, self.tables["customers"]))
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -141,7 +140,7 @@ class EventApplication:
     @cached_property
     def events(self) -> DataFrame:
         """Prepared events with ``known``: the customer exists when the event applies."""
-        e = self.events_base.join(self.registry, "customer_id", "left")
+        e = prepare_events(self.raw_events).join(self.registry, "customer_id", "left")
         return cut_lineage(e.withColumn("known", F.coalesce(F.col("since") < F.col("event_id"), F.lit(False)))
                            .drop("since"))
 
