@@ -51,7 +51,7 @@ def apply(events: pd.DataFrame, customers: pd.DataFrame, usage: pd.DataFrame, ti
         totals[(r.customer_id, month.date())] = [
             _none(r.data_used_gb), _none(r.call_minutes_used), _none(r.sms_sent), _none(r.intl_calls_min),
             _none(r.roaming_days)]
-    outcomes, signups, churn = {}, {}, {}
+    outcomes, signups, churn, reasons, billing, closes = {}, {}, {}, {}, [], {}
     for r in ev.itertuples():
         t = r.event_type
         payload = _none(getattr(r, t)) if t in KINDS else None
@@ -59,17 +59,17 @@ def apply(events: pd.DataFrame, customers: pd.DataFrame, usage: pd.DataFrame, ti
         if payload is not None and t != "support_close":
             cid = payload["customer_id"]
         if t not in KINDS:
-            outcomes[r.event_id] = "rejected"
+            outcomes[r.event_id], reasons[r.event_id] = "rejected", "unknown_type"
             continue
         if payload is None:
-            outcomes[r.event_id] = "rejected"
+            outcomes[r.event_id], reasons[r.event_id] = "rejected", "missing_payload"
             continue
         if t in NEEDS_CUSTOMER and cid not in known:
-            outcomes[r.event_id] = "rejected"
+            outcomes[r.event_id], reasons[r.event_id] = "rejected", "unknown_customer"
             continue
         gb = _none(payload["data_used_gb"]) if t == "usage" else None
         if t == "usage" and gb is not None and Decimal(gb) > LIMIT:
-            outcomes[r.event_id] = "rejected"
+            outcomes[r.event_id], reasons[r.event_id] = "rejected", "overflow"
             continue
         if t == "new_customer":
             e = _norm(_none(payload["email"]))
@@ -84,7 +84,13 @@ def apply(events: pd.DataFrame, customers: pd.DataFrame, usage: pd.DataFrame, ti
             continue
         if t == "support_close":
             outcomes[r.event_id] = "applied" if payload["ticket_id"] in live_tickets else "ignored"
+            if payload["ticket_id"] in live_tickets:
+                closes[payload["ticket_id"]] = (r.event_id, _none(payload["resolution_days"]),
+                                                _none(payload["satisfaction_score"]))
             continue
+        if t == "billing":
+            month = pd.Timestamp(r.ts).date().replace(day=1)
+            billing.append((cid, month, r.event_id, payload))
         if t == "usage":
             ts = pd.Timestamp(r.ts)
             key = (cid, ts.date().replace(day=1))
@@ -105,5 +111,35 @@ def apply(events: pd.DataFrame, customers: pd.DataFrame, usage: pd.DataFrame, ti
         s = live_s[(live_s["customer_id"] == cid) & (live_s["is_active"] == 1)]
         first_day = (pd.Timestamp(first).normalize() - pd.Timestamp("1970-01-01")).days
         ended[cid] = int((s["start_date"] <= first_day).sum())
-    return {"outcomes": outcomes, "signups": signups, "usage": totals,
-            "churn": {c: (v[0], v[1], ended[c]) for c, v in churn.items()}}
+    return {"outcomes": outcomes, "signups": signups, "usage": totals, "reasons": reasons, "billing": billing,
+            "closes": closes, "churn": {c: (v[0], v[1], ended[c]) for c, v in churn.items()}}
+
+
+def billing_upsert(bills: pd.DataFrame, billing_events: list) -> dict:
+    """(customer, month) -> (base, overage, discount, total, status, payment date, contributions)."""
+    out = {}
+    for r in _live(bills).sort_values("bill_id").itertuples():
+        month = (pd.Timestamp("1970-01-01") + pd.Timedelta(days=int(r.billing_month))).date()
+        pay = None if _none(r.payment_date) is None else \
+            (pd.Timestamp("1970-01-01") + pd.Timedelta(days=int(r.payment_date))).date()
+        row = (_q(r.base_charge), _q(r.overage_charge), _q(r.discount_amount), _q(r.total_amount),
+               _none(r.payment_status), pay)
+        _contribute(out, (r.customer_id, month), row)
+    for cid, month, _, p in billing_events:
+        row = (_q(p["base_charge"]), _q(p["overage_charge"]), _q(p["discount_amount"]), _q(p["total_amount"]),
+               _none(p["payment_status"]), _none(p["payment_date"]))
+        _contribute(out, (cid, month), row)
+    return out
+
+
+def _q(v):
+    v = _none(v)
+    return None if v is None else Decimal(v).quantize(Decimal("0.01"))
+
+
+def _contribute(out, key, row):
+    if key in out:
+        base, n = out[key][0], out[key][6]
+        out[key] = (base,) + row[1:] + (n + 1,)
+    else:
+        out[key] = row + (1,)

@@ -19,12 +19,36 @@ def case(request, spark):
     import os
     folder = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
     t = {n: _pd(spark, folder, n) for n in ("business_events", "customers", "usage_records", "support_tickets",
-                                            "customer_subscriptions")}
+                                            "customer_subscriptions", "billing_records")}
     expected = brute_events.apply(t["business_events"], t["customers"], t["usage_records"],
                                   t["support_tickets"], t["customer_subscriptions"])
+    expected["billing_upsert"] = brute_events.billing_upsert(t["billing_records"], expected["billing"])
     return folder, expected
 
 
+def test_reject_reasons(spark, case):
+    folder, expected = case
+    got = {r.event_id: r.reason for r in q.event_rejects(spark, folder).collect()}
+    assert got == expected["reasons"]
+
+
+def test_billing_upsert(spark, case):
+    folder, expected = case
+    got = {(r.customer_id, r.billing_month): (r.base_charge, r.overage_charge, r.discount_amount, r.total_amount,
+                                              r.payment_status, r.payment_date, r.contributions)
+           for r in q.billing_apply_upsert(spark, folder).collect()}
+    assert got == expected["billing_upsert"]
+
+
+def test_billing_append_and_ticket_close(spark, case):
+    folder, expected = case
+    appended = q.billing_apply_append(spark, folder).where("source_event_id IS NOT NULL")
+    assert sorted(r.source_event_id for r in appended.collect()) == sorted(e for _, _, e, _ in expected["billing"])
+    closed = {r.ticket_id: (r.closed_by_event, r.resolution_days, r.satisfaction_score)
+              for r in q.ticket_close(spark, folder).collect() if r.closed_by_event is not None}
+    assert closed == expected["closes"]
+
+
 def test_event_outcomes(spark, case):
     folder, expected = case
     got = {r.event_id: r.outcome for r in q.event_apply(spark, folder).collect()}
