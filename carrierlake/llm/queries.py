@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrierlake.llm import decontamination, packing, sharding, simhash
+from carrierlake.llm import decontamination, packing, quality, sharding, simhash, toxicity
 
 SHARDS = 16
+#: Scores from here on count as label 1.
+THRESHOLD = 0.3
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -39,3 +41,26 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.contamination(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items",
                         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), "contaminated")
+
+
+def _fold(folds: int) -> Column:
+    """The part of the documents, 0 to folds - 1, that an id belongs to."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def _scored(scores: DataFrame, folds: int, held_out: int) -> DataFrame:
+    return scores.select("doc_id", (_fold(folds) == held_out).alias("held_out"), "score",
+                         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+                         *(c for c in scores.columns if c not in ("doc_id", "score")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of good quality, learnt from four fifths of the labelled ones."""
+    return _scored(quality.score_quality(_read(spark, folder, "documents"), _read(spark, folder, "labels"),
+                                         _fold(5) != 0), 5, 0)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, learnt from three quarters of the labelled ones."""
+    return _scored(toxicity.score_toxicity(_read(spark, folder, "documents"), _read(spark, folder, "labels"),
+                                           _fold(4) != 2), 4, 2)
