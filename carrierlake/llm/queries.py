@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrierlake.llm import decontamination, packing, quality, sharding, simhash, toxicity
+from carrierlake.llm import (
+    backoff,
+    decontamination,
+    neighbours,
+    packing,
+    passages,
+    quality,
+    sharding,
+    simhash,
+    surrogates,
+    toxicity,
+)
 
 SHARDS = 16
 #: Scores from here on count as label 1.
@@ -43,13 +54,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), "contaminated")
 
 
-def _fold(folds: int) -> Column:
+def fold(folds: int) -> Column:
     """The part of the documents, 0 to folds - 1, that an id belongs to."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
 
 
 def _scored(scores: DataFrame, folds: int, held_out: int) -> DataFrame:
-    return scores.select("doc_id", (_fold(folds) == held_out).alias("held_out"), "score",
+    return scores.select("doc_id", (fold(folds) == held_out).alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
                          *(c for c in scores.columns if c not in ("doc_id", "score")))
 
@@ -57,10 +68,37 @@ def _scored(scores: DataFrame, folds: int, held_out: int) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of good quality, learnt from four fifths of the labelled ones."""
     return _scored(quality.score_quality(_read(spark, folder, "documents"), _read(spark, folder, "labels"),
-                                         _fold(5) != 0), 5, 0)
+                                         fold(5) != 0), 5, 0)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, learnt from three quarters of the labelled ones."""
     return _scored(toxicity.score_toxicity(_read(spark, folder, "documents"), _read(spark, folder, "labels"),
-                                           _fold(4) != 2), 4, 2)
+                                           fold(4) != 2), 4, 2)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors for every 20th vector."""
+    return neighbours.nearest_neighbours(_read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that repeat passages of others or of themselves: what is left of them, and what was removed."""
+    return passages.remove_repeated_passages(_read(spark, folder, "documents"))
+
+
+def surrogate_key() -> bytes:
+    """The key of all surrogates, from the environment variable SURROGATE_KEY."""
+    return os.environ.get("SURROGATE_KEY", "no secret").encode()
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with surrogates for personal data, and where each one stands for an original."""
+    done = surrogates.replace_personal_data(_read(spark, folder, "documents").select("doc_id", "text"), surrogate_key())
+    return done.withColumnRenamed("_entities", "entities")
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability by a language model learnt from six sevenths of the documents."""
+    scores = backoff.score_documents(_read(spark, folder, "documents"), fold(7) != 2)
+    return scores.select("doc_id", (fold(7) == 2).alias("held_out"), *scores.columns[1:])
