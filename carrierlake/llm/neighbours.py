@@ -122,7 +122,7 @@ def nearest_neighbours(vectors: DataFrame, query: Column, many: int = 20, parts:
         smallest(F.collect_list("vec_id")).alias("ids"))
     distinct = cut_lineage(salted.groupBy("embedding").agg(smallest(F.flatten(F.collect_list("ids"))).alias("ids")))
     sample = distinct.orderBy(F.xxhash64("embedding")).limit(SAMPLE + SAMPLE // 4).select("embedding").toPandas()
-    router = Router(np.array(sample["embedding"].tolist(), dtype=np.float64).reshape(len(sample), -1), parts, RECALL, many)
+    router = Router(np.array(sample["embedding"].tolist() or [[0.0]]), parts, RECALL, many)
 
     def routed(table: DataFrame, columns: str, probes: int) -> DataFrame:
         def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -20,7 +20,7 @@ from carrierlake.session import cut_lineage
 
 MIN_WORDS = 8
 BLOCK_BYTES = 8_000_000
-SENTENCE = re.compile(r"[^\n.!?]+[.!?]*")
+SENTENCE = re.compile(r"[^\s.!?][^\n.!?]*[.!?]*")
 
 
 def units(text: str | None) -> Iterator[tuple[int, int, bytes]]:
@@ -28,7 +28,7 @@ def units(text: str | None) -> Iterator[tuple[int, int, bytes]]:
     words: list[str] = []
     start = last = 0
     for sentence in SENTENCE.finditer(text or ""):
-        if last < sentence.start():  # a new line
+        if "\n" in text[last:sentence.start()]:
             words = []
         if not words:
             start = sentence.start()

@@ -32,7 +32,7 @@ GIVEN_NAMES = [
 ]
 POOL_OF = {name: pool for pool in GIVEN_NAMES for name in pool}
 
-NAME = re.compile(r"\b([A-ZА-Я][a-zа-яё]+)((?: [A-ZА-Я][a-zа-яё'-]+)?)(?= |\b)")
+NAME = re.compile(r"\b([A-ZА-Я][a-zа-яё]+)\b(?=((?: [A-ZА-Я][a-zа-яё'-]+)?))")
 TITLED = re.compile(r"\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señora?)\.? ((?:[A-ZÀ-ÝА-Я][\w'-]+ )?[A-ZÀ-ÝА-Я][\w'-]+)")
 EMAIL = re.compile(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+")
 SECRET = re.compile(r"(?i)\b(?:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?([^\s\"',;]{6,})")
@@ -131,7 +131,7 @@ def entities(text: str) -> list[tuple[int, int, str]]:
             ("access_key", ACCESS_KEY, 1, "IA" in text), ("address", ADDRESS, 0, number), ("card", CARD, 0, number),
             ("phone", PHONE, 0, number), ("person", TITLED, 1, True)):
         found += [(*m.span(group), kind) for m in pattern.finditer(text)] if worth else []
-    found += [(*m.span(), "person") for m in NAME.finditer(text) if m[1] in POOL_OF]
+    found += [(m.start(), m.end(2), "person") for m in NAME.finditer(text) if m[1] in POOL_OF]
     taken, end = [], 0
     order = {span: i for i, span in enumerate(found)}
     for span in sorted(order, key=lambda s: (s[0], order[s])):
