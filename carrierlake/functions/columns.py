@@ -68,8 +68,8 @@ def month_start(d: ColumnOrName) -> Column:
 
 
 def utc_date(ts: ColumnOrName) -> Column:
-    """Calendar date of a timestamp (the session time zone is UTC)."""
-    return F.to_date(_c(ts))
+    """UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_c(ts)) / 86400).cast("int"))
 
 
 def tenure_days(signup: ColumnOrName, churn: ColumnOrName, as_of: str) -> Column:

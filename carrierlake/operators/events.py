@@ -140,13 +140,22 @@ class EventApplication:
     @cached_property
     def events(self) -> DataFrame:
         """Prepared events with ``known``: the customer exists when the event applies."""
-        e = prepare_events(self.raw_events).join(self.registry, "customer_id", "left")
-        return cut_lineage(e.withColumn("known", F.coalesce(F.col("since") < F.col("event_id"), F.lit(False)))
-                           .drop("since"))
+        return cut_lineage(self._with_known(self.raw_events))
+
+    def _with_known(self, events: DataFrame) -> DataFrame:
+        e = prepare_events(events).join(self.registry, "customer_id", "left")
+        return e.withColumn("known", F.coalesce(F.col("since") < F.col("event_id"), F.lit(False))).drop("since")
+
+    def _of_kind(self, kind: str) -> DataFrame:
+        """Events of one kind: from the prepared events if there are any, else only these are read and prepared."""
+        of_kind = F.col("event_type") == kind
+        if "events" in vars(self):
+            return self.events.where(of_kind)
+        return self._with_known(self.raw_events.where(of_kind))
 
     def _applied(self, kind: str) -> DataFrame:
         """Events of one customer-bound kind that apply: payload present, customer known."""
-        e = self.events.where((F.col("event_type") == kind) & F.col("has_payload") & F.col("known"))
+        e = self._of_kind(kind).where(F.col("has_payload") & F.col("known"))
         if kind == "usage":
             e = e.where(~F.coalesce(F.col("usage.data_used_gb") > F.lit(USAGE_DATA_LIMIT), F.lit(False)))
         return e
@@ -319,7 +328,9 @@ class EventApplication:
     def closed_tickets(self) -> DataFrame:
         """Live tickets after the close events; the highest event id wins per ticket."""
         t = self.tables["support_tickets"].where(is_live("_cdc_op"))
-        c = (self.events.where((F.col("event_type") == "support_close") & F.col("has_payload"))
+        # Closes name a ticket, not a customer, so no sign-up has to be resolved for them.
+        closes = self.raw_events.where(F.col("event_type") == "support_close")
+        c = (prepare_events(closes).where("has_payload")
              .groupBy(F.col("support_close.ticket_id").alias("ticket_id"))
              .agg(F.max_by(F.struct("event_id", "support_close.resolution_days",
                                     "support_close.satisfaction_score"), F.col("event_id")).alias("w")))

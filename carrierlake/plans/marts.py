@@ -30,9 +30,8 @@ def usage_by_customer_month(usage: DataFrame) -> DataFrame:
     ).select("customer_id", "billing_month", "u.data_used_gb", "u.call_minutes_used")
 
 
-def fct_monthly_revenue(bills: DataFrame, usage: DataFrame, customers: DataFrame,
-                        subs: DataFrame, plans: DataFrame, grain: str = "invoice") -> DataFrame:
-    """One row per staged invoice with its month's usage, the customer's segment and flags.
+def invoices_with_usage(bills: DataFrame, usage: DataFrame, grain: str = "invoice") -> DataFrame:
+    """One row per staged invoice with its month's usage.
 
     ``grain='customer_month'`` keeps only the highest bill_id per customer and month.
     """
@@ -46,20 +45,27 @@ def fct_monthly_revenue(bills: DataFrame, usage: DataFrame, customers: DataFrame
             F.max_by(F.struct(*[c for c in invoice_cols if c not in ("customer_id", "billing_month")]),
                      F.col("bill_id")).alias("b")
         ).select("customer_id", "billing_month", "b.*").select(*invoice_cols)
+    return (inv.join(usage_by_customer_month(usage), ["customer_id", "billing_month"], "left")
+            .withColumn("data_used_gb", F.col("data_used_gb").cast("decimal(10,2)"))
+            .withColumn("call_minutes_used", F.col("call_minutes_used").cast("int")))
+
+
+def fct_monthly_revenue(invoices: DataFrame, customers: DataFrame, subs: DataFrame, plans: DataFrame) -> DataFrame:
+    """The invoices with their customer's segment and flags.
+
+    What is known of a customer is put together first and joined once, so that the one large join can split a very
+    busy account.
+    """
     segment = (latest_subscription(subs, active_only=False).select("customer_id", "plan_id")
                .join(plans.select("plan_id", "plan_type"), "plan_id", "inner")
                .select("customer_id", "plan_type"))
     profile = customers.select("customer_id", "state", "churn_date")
-    out = (inv.join(usage_by_customer_month(usage), ["customer_id", "billing_month"], "left")
-           .join(segment, "customer_id", "left")
-           .join(profile, "customer_id", "left"))
+    out = invoices.join(segment.join(profile, "customer_id", "full"), "customer_id", "left")
     churn_month = F.coalesce(month_start("churn_date") == month_start("billing_month"), F.lit(False))
     return out.select(
         "bill_id", "customer_id", "billing_month", "base_charge", "overage_charge", "discount_amount",
         "total_amount", "payment_status", "is_overdue",
-        F.col("data_used_gb").cast("decimal(10,2)").alias("data_used_gb"),
-        F.col("call_minutes_used").cast("int").alias("call_minutes_used"),
-        "plan_type", "state", churn_month.alias("is_churn_month"),
+        "data_used_gb", "call_minutes_used", "plan_type", "state", churn_month.alias("is_churn_month"),
     )
 
 
@@ -112,7 +118,7 @@ def dim_customers(enriched: DataFrame, support: DataFrame, network: DataFrame) -
 
 
 def lifetime_revenue(revenue: DataFrame, with_annual_estimate: bool = False) -> DataFrame:
-    """Per-customer revenue history over the invoice fact; means stay NULL when empty.
+    """Per-customer revenue history over invoices with usage; means stay NULL when empty.
 
     ``with_annual_estimate`` adds twelve times the exact mean invoice amount,
     rounded once, as the churn fact needs it.

@@ -69,10 +69,13 @@ class Models:
     def network_summary(self) -> DataFrame:
         return intermediate.int_customer_network_summary(self.readings)
 
+    @cached_property
+    def invoices(self) -> DataFrame:
+        return marts.invoices_with_usage(self.bills, self.usage, grain=self.revenue_grain)
+
     @cached_property
     def monthly_revenue(self) -> DataFrame:
-        return marts.fct_monthly_revenue(self.bills, self.usage, self.customers, self.subscriptions,
-                                         self.plans, grain=self.revenue_grain)
+        return marts.fct_monthly_revenue(self.invoices, self.customers, self.subscriptions, self.plans)
 
     @cached_property
     def dim_customers(self) -> DataFrame:
@@ -80,7 +83,7 @@ class Models:
 
     @cached_property
     def churn_events(self) -> DataFrame:
-        return marts.fct_churn_events(self.dim_customers, self.monthly_revenue)
+        return marts.fct_churn_events(self.dim_customers, self.invoices)
 
     @cached_property
     def churn_summary(self) -> DataFrame:

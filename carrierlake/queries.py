@@ -85,7 +85,7 @@ def mart_churn_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def lifetime_revenue(spark: SparkSession, folder: str) -> DataFrame:
     from carrierlake.plans.marts import lifetime_revenue as build
-    return build(_models(spark, folder).monthly_revenue)
+    return build(_models(spark, folder).invoices)
 
 
 # Reports -----------------------------------------------------------------------
@@ -205,20 +205,12 @@ def change_log_routing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed_once(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """Parsed change records, one per (topic, partition, offset).
-
-    Repeated deliveries are identical copies, so one is kept after parsing.
-    The de-duplication also keeps filters on parse results from being pushed
-    below the spread of the input, which would parse every record in the
-    scan task.
-    """
+    """Parsed change records, one per (topic, partition, offset)."""
     from pyspark.sql import functions as F
 
     from carrierlake.plans.sync import parse_change_log
-    from carrierlake.sources.changelog import distinct_records
-    parsed = parse_change_log(TableSource(spark, folder).change_log())
-    return distinct_records(parsed.select("topic", "partition", "offset", "target_table", "error",
-                                          F.col("value").isNull().alias("tombstone"), *columns))
+    return parse_change_log(TableSource(spark, folder).change_log()).select(
+        "topic", "partition", "offset", "target_table", "error", F.col("value").isNull().alias("tombstone"), *columns)
 
 
 def change_unwrap(spark: SparkSession, folder: str) -> DataFrame:
@@ -460,4 +452,4 @@ def write_history_backfill(spark: SparkSession, folder: str) -> dict[str, str]:
 
 def revenue_at_risk_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     m = _models(spark, folder)
-    return reports.revenue_at_risk_by_segment(m.dim_customers, m.monthly_revenue)
+    return reports.revenue_at_risk_by_segment(m.dim_customers, m.invoices)

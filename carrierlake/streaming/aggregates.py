@@ -1,10 +1,9 @@
 """Running aggregates and enrichment over the business-event stream.
 
-Replayed copies of an event are identical rows, including their arrival
-time, so de-duplication keys on (event_id, ingested_at) under a watermark on
-``ingested_at``: state for an event is dropped once the watermark passes its
-arrival time, and a copy arriving later than that is itself dropped as late,
-which is what de-duplication needs.  Usage totals are a streaming grouped
+Replayed copies of an event share its ``event_id``, and an event may arrive at
+any time and in any order, so de-duplication keeps every id seen: a watermark
+would bound that state but discard late arrivals.  Each stream de-duplicates
+only the kinds of event that it uses.  Usage totals are a streaming grouped
 aggregation keyed by (customer, calendar month of ``ts``), so late events
 count in their own month.
 """
@@ -22,8 +21,9 @@ from carrierlake.operators.events import USAGE_DATA_LIMIT
 from carrierlake.sources.tables import stream_path
 
 
-def deduplicated(events: DataFrame, delay: str = "1 hour") -> DataFrame:
-    return events.withWatermark("ingested_at", delay).dropDuplicates(["event_id", "ingested_at"])
+def deduplicated(events: DataFrame, *kinds: str) -> DataFrame:
+    """The first arrival of each event of the given kinds."""
+    return events.where(F.col("event_type").isin(*kinds)).dropDuplicates(["event_id"])
 
 
 def usage_totals_stream(events: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def start_usage_totals(spark: SparkSession, events_path: str, out_path: str, che
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    totals = usage_totals_stream(deduplicated(reader.parquet(stream_path(events_path))))
+    totals = usage_totals_stream(deduplicated(reader.parquet(stream_path(events_path)), "usage"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_path)
@@ -88,6 +88,6 @@ def start_enrichment(spark: SparkSession, events_path: str, plans_per_customer:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    enriched = enrich_events(deduplicated(reader.parquet(stream_path(events_path))), plans_per_customer)
+    enriched = enrich_events(deduplicated(reader.parquet(stream_path(events_path)), "usage", "billing"), plans_per_customer)
     return (enriched.writeStream.format("parquet").outputMode("append").option("path", out_path)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

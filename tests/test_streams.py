@@ -57,11 +57,11 @@ def test_event_stream_equals_batch(spark):
     assert _rows(outcomes) == _rows(batch)
 
 
-def test_usage_totals_stream_over_files(spark):
+def test_usage_totals_count_late_arrivals(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     t = TableSource(spark, folder)
     root = tempfile.mkdtemp(prefix="usage-stream-")
-    _split(t.business_events(), ["ingested_at", "event_id"], 3, f"{root}/events")
+    _split(t.business_events(), [F.desc("ingested_at"), "event_id"], 3, f"{root}/events")
     start_usage_totals(spark, f"{root}/events", f"{root}/out", f"{root}/checkpoint", max_files_per_trigger=1) \
         .awaitTermination()
     assert _rows(spark.read.parquet(f"{root}/out")) == _rows(q.stream_usage_totals(spark, folder))
