@@ -60,6 +60,12 @@ def balanced_parts(graph: np.ndarray, vectors: np.ndarray, parts: int, sweeps: i
     return part
 
 
+def most_alike(vectors: np.ndarray, others: np.ndarray, many: int, rows: int = 200) -> np.ndarray:
+    """For each vector the places of the ``many`` others with the largest inner products, a few rows at a time."""
+    return np.concatenate([np.argsort(-(vectors[i:i + rows] @ others.T), axis=1)[:, :many]
+                           for i in range(0, len(vectors), rows)])
+
+
 class Router:
     """A softmax classifier from vectors to parts, and how many parts a query has to look through."""
 
@@ -68,9 +74,7 @@ class Router:
         self.weights, self.probes = np.zeros((vectors.shape[1] + 1, parts)), parts
         if len(trained) < parts * LINKS:
             return  # few vectors: all parts are searched
-        near = trained @ trained.T
-        np.fill_diagonal(near, -np.inf)
-        graph = np.argpartition(-near, LINKS, axis=1)[:, :LINKS]
+        graph = most_alike(trained, trained, LINKS + 1)[:, 1:]  # the first is the vector itself
         part = balanced_parts(graph, trained, parts)
         # A vector's target is where it and its neighbours are.
         target = np.eye(parts)[part] + np.eye(parts)[part[graph]].sum(axis=1)
@@ -83,7 +87,7 @@ class Router:
             self.weights = self.weights + pace
         if len(tested):
             kept, order = self.likely(trained).argmax(axis=1), np.argsort(-self.likely(tested), axis=1)
-            true = np.argsort(-(tested @ trained.T), axis=1)[:, :many]
+            true = most_alike(tested, trained, many)
             rank = np.argsort(order, axis=1)[np.arange(len(tested))[:, None], kept[true]]
             found = np.bincount(rank.ravel(), minlength=parts).cumsum() / rank.size
             self.probes = int(np.searchsorted(found, recall)) + 1
