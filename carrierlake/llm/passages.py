@@ -56,7 +56,9 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     found = cut_lineage(documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                         .mapInArrow(cut, "doc_id long, start int, end int, digest binary"))
     place = F.struct("doc_id", "start")
-    kept = found.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept != last")
+    # Stored, so that the join below has a shuffle of its own, in which a very common passage can be split.
+    kept = cut_lineage(found.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
+                       .where("kept != last"))
     again = found.join(kept.select(F.col("digest").alias("_digest"), "kept"), F.col("digest") == F.col("_digest")).where(
         place != F.col("kept"))
     return again.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct(
