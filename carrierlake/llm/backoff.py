@@ -6,9 +6,10 @@ Probability of a word w after a word h, with training counts c, N tokens and V d
 * other pair: backoff(h) * (c(w) + 1) / (N + V + 1), where backoff(h) makes the sum over all words exactly 1
 
 Neither the vocabulary nor the pairs fit into one task, so documents are handled in blocks.  A block sends its distinct
-pairs to buckets by the hash of their second word; each bucket holds all pairs of its words, sums the counts of all
-blocks and answers each block.  The backoff weights, sums over all words after h, are put together the same way by the
-hash of h.  The tables in between are written to the shared checkpoint folder, partitioned by block or bucket.
+words and its distinct pairs to buckets, each by a hash of its own, so that the pairs of a very common word are spread
+over all buckets.  A bucket sums the counts of all blocks and answers each block.  The backoff weights, sums over all
+words after h, are put together the same way by the hash of h.  The tables in between are written to the shared
+checkpoint folder, partitioned by block or bucket.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ from pyspark.sql import functions as F
 from carrierlake.llm.words import blocks, number_words, split_words
 from carrierlake.session import scratch_path
 
-BLOCK_BYTES = 16_000_000
-#: Text that the pairs of one bucket come from, on average.
-BUCKET_BYTES = 16_000_000
+#: Bytes of text handled at once in a task.
+BLOCK_BYTES = 8_000_000
+#: Bytes of token codes that the pairs of one bucket come from, on average.
+BUCKET_BYTES = 8_000_000
 #: Pairs seen up to so many times are discounted.
 DISCOUNTED = 5
 #: A part of a count that every context keeps for unseen words, even if all its pairs are frequent.
@@ -43,10 +45,29 @@ def _long(values: bytes) -> np.ndarray:
     return np.frombuffer(values, dtype=np.int64)
 
 
+def _short(values: bytes) -> np.ndarray:
+    return np.frombuffer(values, dtype=np.int32)
+
+
 def _hashes(values: bytes) -> np.ndarray:
     return np.frombuffer(values, dtype=np.uint64)
 
 
+def _in_buckets(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that puts hashes into buckets, each one's place in it, and where the buckets begin."""
+    bucket = (hashes % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    place = np.empty(len(order), dtype=np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
+    return order, place, np.searchsorted(bucket[order], np.arange(buckets + 1))
+
+
+def _slices(values: np.ndarray, sizes: pd.Series) -> list[bytes]:
+    """The values cut into runs of the given sizes."""
+    ends = sizes.cumsum().tolist()
+    return [values[a:b].tobytes() for a, b in zip([0, *ends], ends, strict=False)]
+
+
 def encode(documents: DataFrame) -> DataFrame:
     """Blocks of documents (doc_id, text, learn) as numbers: codes of their tokens, and the codes' word hashes."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,41 +87,41 @@ def encode(documents: DataFrame) -> DataFrame:
 
 
 class Pairs:
-    """The distinct pairs of a block, ordered by the second word's bucket and code."""
+    """The distinct words and pairs of a block, each ordered by bucket, and their counts in training texts."""
 
     def __init__(self, block: pd.Series, buckets: int):
-        self.words, codes = _hashes(block["words"]), np.frombuffer(block["codes"], dtype=np.int32)
-        self.tokens, learn = _long(block["tokens"]), np.frombuffer(block["learn"], dtype=bool)
-        size = len(self.words)
-        bucket = (self.words % np.uint64(buckets)).astype(np.int64)
-        self.order = np.argsort(bucket, kind="stable")  # codes by bucket
-        place = np.empty(size, dtype=np.int64)
-        place[self.order] = np.arange(size)
-        self.second = place[codes]
-        self.first = np.append(place[size - 1], self.second[:-1])  # after an end comes the next text
-        keys, self.pair = np.unique(self.second * size + self.first, return_inverse=True)
-        self.pair_second, self.pair_first = keys // size, keys % size
-        self.count = np.bincount(self.pair, weights=np.repeat(learn, self.tokens), minlength=len(keys)).astype(np.int64)
-        self.hashes = self.words[self.order]
-        self.word_cuts = np.searchsorted(bucket[self.order], np.arange(buckets + 1))
-        self.pair_cuts = np.searchsorted(self.pair_second, self.word_cuts)
-        self.pairs_of_word = np.bincount(self.pair_second, minlength=size)
+        words, self.tokens = _hashes(block["words"]), _long(block["tokens"])
+        order, place, self.word_cuts = _in_buckets(words, buckets)
+        self.words, size = words[order], len(words)
+        self.second = place[_short(block["codes"])]
+        self.first = np.append(place[-1:], self.second[:-1])  # after an end comes the next text
+        learnt = np.repeat(np.frombuffer(block["learn"], dtype=bool), self.tokens)
+        self.word_count = np.bincount(self.second[learnt], minlength=size).astype(np.int32)
+        keys, pair = np.unique(self.second * np.int64(size) + self.first, return_inverse=True)
+        second, first = keys // size, keys % size
+        mixed = (self.words[first] ^ (self.words[first] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + self.words[second]
+        mixed ^= mixed >> np.uint64(32)
+        order, place, self.pair_cuts = _in_buckets(mixed, buckets)
+        self.pairs, self.pair_first, self.pair_second = mixed[order], first[order], second[order]
+        self.pair = place[pair]
+        self.pair_count = np.bincount(self.pair[learnt], minlength=len(keys)).astype(np.int32)
 
 
 def ask_for_counts(encoded: DataFrame, buckets: int) -> DataFrame:
-    """Each block's message to each bucket: second words, how many pairs each has, first words, training counts."""
+    """Each block's message to each bucket: the hashes and training counts of words and of pairs."""
     def each(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for _, block in frame.iterrows():
                 p = Pairs(block, buckets)
                 yield pd.DataFrame([
-                    (b, block["block"], p.hashes[w:w2].tobytes(), p.pairs_of_word[w:w2].tobytes(),
-                     p.hashes[p.pair_first[a:a2]].tobytes(), p.count[a:a2].tobytes())
+                    (b, block["block"], p.words[w:w2].tobytes(), p.word_count[w:w2].tobytes(), p.pairs[a:a2].tobytes(),
+                     p.pair_count[a:a2].tobytes())
                     for b, (w, w2, a, a2) in enumerate(zip(p.word_cuts, p.word_cuts[1:], p.pair_cuts, p.pair_cuts[1:],
-                                                           strict=False)) if w < w2],
-                    columns=["bucket", "block", "words", "pairs", "firsts", "counts"])
+                                                           strict=False)) if w < w2 or a < a2],
+                    columns=["bucket", "block", "words", "word_counts", "pairs", "pair_counts"])
 
-    return encoded.mapInPandas(each, "bucket int, block long, words binary, pairs binary, firsts binary, counts binary")
+    return encoded.mapInPandas(
+        each, "bucket int, block long, words binary, word_counts binary, pairs binary, pair_counts binary")
 
 
 def answer_counts(messages: pd.DataFrame) -> pd.DataFrame:
@@ -108,26 +129,21 @@ def answer_counts(messages: pd.DataFrame) -> pd.DataFrame:
 
     A pair's total is negative in one of the blocks that have it, so that sums over all pairs can count it once.
     """
+    def totals(kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        _, first, which = np.unique(_hashes(b"".join(messages[f"{kind}s"])), return_index=True, return_inverse=True)
+        total = np.bincount(which, weights=_short(b"".join(messages[f"{kind}_counts"]))).astype(np.int64)
+        return total, first, total[which]
+
     messages = messages.sort_values("block")
-    words, firsts = (_hashes(b"".join(messages[c])) for c in ("words", "firsts"))
-    pairs, counts = (_long(b"".join(messages[c])) for c in ("pairs", "counts"))
-    distinct, word = np.unique(words, return_inverse=True)
-    second = np.repeat(word, pairs)
-    mixed = (firsts ^ (firsts >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + distinct[second]
-    _, first_place, pair = np.unique(mixed, return_index=True, return_inverse=True)
-    in_pairs = np.bincount(pair, weights=counts).astype(np.int64)
-    in_words = np.bincount(second, weights=counts, minlength=len(distinct)).astype(np.int64)
-    totals = in_pairs[pair]
-    totals[first_place] *= -1
-    often = np.bincount(np.minimum(in_pairs, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2]
-    word_ends = (messages["words"].str.len() // 8).cumsum().tolist()
-    pair_ends = (messages["firsts"].str.len() // 8).cumsum().tolist()
-    counted = in_words[word]
+    words, _, in_words = totals("word")
+    pairs, first, in_pairs = totals("pair")
+    in_pairs[first] *= -1
+    often = np.bincount(np.minimum(pairs, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2]
     return pd.DataFrame({
         "bucket": messages["bucket"], "block": messages["block"],
-        "in_words": [counted[a:b].tobytes() for a, b in zip([0, *word_ends], word_ends, strict=False)],
-        "in_pairs": [totals[a:b].tobytes() for a, b in zip([0, *pair_ends], pair_ends, strict=False)],
-        "tokens": int(in_words.sum()), "distinct": int((in_words > 0).sum()), "often": [often.tolist()] * len(messages)})
+        "in_words": _slices(in_words, messages["words"].str.len() // 8),
+        "in_pairs": _slices(in_pairs, messages["pairs"].str.len() // 8),
+        "tokens": int(words.sum()), "distinct": int((words > 0).sum()), "often": [often.tolist()] * len(messages)})
 
 
 def good_turing(often: list[int]) -> np.ndarray:
@@ -176,7 +192,7 @@ def score_documents(documents: DataFrame, learn: Column) -> DataFrame:
         row, answers = block.iloc[0], answers.sort_values("bucket")
         p = Pairs(row, buckets)
         in_words, in_pairs = _long(b"".join(answers["in_words"])), _long(b"".join(answers["in_pairs"]))
-        text = np.repeat(np.arange(len(p.tokens)), p.tokens)
+        text = np.repeat(np.arange(len(p.tokens), dtype=np.int32), p.tokens)
         single = np.log10((in_words + 1) / mass)
         total = np.abs(in_pairs)
         held = factors[np.minimum(total, DISCOUNTED + 1)] * total
@@ -192,7 +208,7 @@ def score_documents(documents: DataFrame, learn: Column) -> DataFrame:
             "base": np.bincount(text, weights=single[p.second], minlength=len(p.tokens)).tobytes(),
             "score": np.bincount(text, weights=by_pair[p.pair], minlength=len(p.tokens)).tobytes(),
             "open_text": text[open_].tobytes(), "open_word": p.first[open_].tobytes(),
-            "cuts": p.word_cuts.tolist(), "words": p.hashes.tobytes(), "in_words": in_words.tobytes(),
+            "cuts": p.word_cuts.tolist(), "words": p.words.tobytes(), "in_words": in_words.tobytes(),
             "taken": taken.tobytes(), "covered": covered.tobytes()}])
 
     partly = stored(encoded.groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(
@@ -213,9 +229,7 @@ def score_documents(documents: DataFrame, learn: Column) -> DataFrame:
         taken, covered = (np.bincount(word, weights=np.frombuffer(b"".join(messages[c]))) for c in ("taken", "covered"))
         left = 1 - taken / (_long(b"".join(messages["in_words"]))[first] + KEPT_BACK)
         weight = np.log10(left * mass / (mass - covered))[word]
-        ends = (messages["words"].str.len() // 8).cumsum().tolist()
-        return messages[["bucket", "block"]].assign(
-            weights=[weight[a:b].tobytes() for a, b in zip([0, *ends], ends, strict=False)])
+        return messages[["bucket", "block"]].assign(weights=_slices(weight, messages["words"].str.len() // 8))
 
     asked = ["words", "in_words", "taken", "covered"]
     weights = partly.select("block", "cuts", *asked).mapInPandas(
@@ -230,7 +244,7 @@ def score_documents(documents: DataFrame, learn: Column) -> DataFrame:
             "doc_id": pd.array(row["doc_ids"], dtype="Int64") if None not in list(row["doc_ids"]) else list(row["doc_ids"]),
             "n_tokens": _long(row["tokens"]), "n_known": _long(row["known"]), "train_tokens": tokens, "base_score": base,
             "score": np.frombuffer(row["score"]) + np.bincount(
-                _long(row["open_text"]), weights=weight[_long(row["open_word"])], minlength=len(base))})
+                _short(row["open_text"]), weights=weight[_short(row["open_word"])], minlength=len(base))})
 
     needed = partly.select("block", "doc_ids", "tokens", "known", "base", "score", "open_text", "open_word")
     return needed.groupBy("block").cogroup(weights.groupBy("block")).applyInPandas(
