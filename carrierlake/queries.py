@@ -392,13 +392,13 @@ def stream_enriched_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_event_stream(spark: SparkSession, folder: str, events_path: str | None = None,
-                     max_files_per_trigger: int | None = None):
-    """Runs event application as a stream to completion; returns the versioned state."""
+                     max_files_per_trigger: int | None = None, root: str | None = None):
+    """Runs event application as a stream to completion, on from the progress in ``root``; returns the versioned state."""
     from carrierlake.session import scratch_path
     from carrierlake.sources.tables import table_path
     from carrierlake.streaming.events import start_event_stream
     t = TableSource(spark, folder)
-    root = scratch_path(spark, "event-stream")
+    root = root or scratch_path(spark, "event-stream")
     query, sink = start_event_stream(spark, events_path or table_path(folder, "business_events"),
                                      {n: t.raw(n) for n in EVENT_TABLES}, f"{root}/state", f"{root}/checkpoint",
                                      max_files_per_trigger)
@@ -408,7 +408,7 @@ def run_event_stream(spark: SparkSession, folder: str, events_path: str | None =
 
 def stream_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     from carrierlake.streaming.events import event_counts
-    return event_counts(run_event_stream(spark, folder).read("outcomes"))
+    return event_counts(run_event_stream(spark, folder).read("event_outcomes"))
 
 
 def mart_refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -416,19 +416,46 @@ def mart_refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
     from carrierlake.plans.refresh import refresh_marts
     from carrierlake.session import scratch_path
     from carrierlake.sources.tables import FrameSource, table_path
-    from carrierlake.streaming.cdc import PeriodicMartRefresh, start_cdc_stream
+    from carrierlake.streaming.cdc import start_cdc_stream, start_clock
     t = TableSource(spark, folder)
     root = scratch_path(spark, "mart-refresh-stream")
-    results = {}
-
-    def rebuild(tables):
-        results["last"] = refresh_marts(spark, FrameSource(spark, tables), f"{root}/marts").collect()
-    refresher = PeriodicMartRefresh(rebuild, interval=300.0)
     query, sink = start_cdc_stream(spark, table_path(folder, "change_log"), _start_tables(t), f"{root}/sync",
-                                   f"{root}/checkpoint", on_commit=refresher)
-    query.awaitTermination()
-    refresher.force(sink.current())
-    return spark.createDataFrame(results["last"], "model string, row_count bigint")
+                                   f"{root}/checkpoint")
+
+    def rebuild() -> DataFrame:
+        return refresh_marts(spark, FrameSource(spark, sink.current()), f"{root}/marts")
+    clock = start_clock(spark, rebuild, f"{root}/clock")
+    try:
+        query.awaitTermination()
+    finally:
+        clock.stop()
+    return rebuild()
+
+
+def cdc_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Syncs the change log as a stream, one file a batch, then starts it again from its stored progress.
+
+    The second start finds every batch committed, so the tables stay those of one run.
+    """
+    from carrierlake.plans.sync import table_summary
+    from carrierlake.session import scratch_path
+    from carrierlake.sources.tables import table_path
+    from carrierlake.streaming.cdc import start_cdc_stream
+    root = scratch_path(spark, "cdc-stream")
+    for _ in range(2):
+        query, sink = start_cdc_stream(spark, table_path(folder, "change_log"), _start_tables(TableSource(spark, folder)),
+                                       f"{root}/state", f"{root}/checkpoint", max_files_per_trigger=1)
+        query.awaitTermination()
+    return table_summary(sink.current())
+
+
+def event_replay_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies the events as a stream, one file a batch, starting it twice from its progress; returns the usage totals."""
+    from carrierlake.session import scratch_path
+    root = scratch_path(spark, "event-stream")
+    for _ in range(2):
+        state = run_event_stream(spark, folder, max_files_per_trigger=1, root=root)
+    return state.read("usage_totals")
 
 
 # Jobs that write tables -----------------------------------------------------------

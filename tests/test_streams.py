@@ -2,17 +2,22 @@
 
 import os
 import tempfile
+import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from carrierlake import queries as q
+from carrierlake.plans.refresh import publish_mart
 from carrierlake.plans.sync import table_summary
 from carrierlake.sources.tables import TableSource
 from carrierlake.specs import TABLE_NAMES
 from carrierlake.streaming.aggregates import start_usage_totals
-from carrierlake.streaming.cdc import start_cdc_stream
+from carrierlake.streaming.cdc import start_cdc_stream, start_clock
 from carrierlake.streaming.events import start_event_stream
+from carrierlake.streaming.versioned import VersionedTables
 
 
 def _split(df, order, parts, folder):
@@ -43,18 +48,53 @@ def test_change_log_stream_equals_batch_and_replays_once(spark):
     assert letters.count() == q.cdc_dead_letters(spark, folder).count()
 
 
-def test_event_stream_equals_batch(spark):
+def test_event_stream_equals_batch_after_a_failure_inside_a_batch(spark, monkeypatch):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     t = TableSource(spark, folder)
     root = tempfile.mkdtemp(prefix="event-stream-")
     _split(t.business_events(), ["ingested_at", "event_id"], 3, f"{root}/events")
-    query, sink = start_event_stream(spark, f"{root}/events", {n: t.raw(n) for n in q.EVENT_TABLES},
-                                     f"{root}/state", f"{root}/checkpoint", max_files_per_trigger=1)
-    query.awaitTermination()
-    assert _rows(sink.state.read("usage_totals")) == _rows(q.usage_accumulate(spark, folder))
-    outcomes = sink.state.read("outcomes").select("event_id", "outcome")
-    batch = q._events(spark, folder).outcomes.select("event_id", "outcome")
-    assert _rows(outcomes) == _rows(batch)
+    commit = VersionedTables.commit
+
+    def fail_once(self, batch_id, versions):
+        if batch_id == 1:
+            raise RuntimeError("the tables are written but not committed")
+        commit(self, batch_id, versions)
+
+    def run():
+        query, sink = start_event_stream(spark, f"{root}/events", {n: t.raw(n) for n in q.EVENT_TABLES},
+                                         f"{root}/state", f"{root}/checkpoint", max_files_per_trigger=1)
+        query.awaitTermination()
+        return sink.state
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(VersionedTables, "commit", fail_once)
+        run()
+    state = run()
+    assert _rows(state.read("usage_totals")) == _rows(q.usage_accumulate(spark, folder))
+    for name, path in q.write_event_application(spark, folder).items():
+        ours, batch = state.read(name), spark.read.parquet(path)
+        assert ours.columns == batch.columns
+        assert ours.exceptAll(batch).isEmpty() and batch.exceptAll(ours).isEmpty(), name
+
+
+def test_clock_ticks_without_new_data(spark):
+    root = tempfile.mkdtemp(prefix="clock-")
+    ticks = []
+    clock = start_clock(spark, lambda: ticks.append(1), f"{root}/checkpoint", "1 second")
+    try:
+        end = time.monotonic() + 60
+        while len(ticks) < 2 and time.monotonic() < end:
+            time.sleep(0.2)
+    finally:
+        clock.stop()
+    assert len(ticks) >= 2
+
+
+def test_a_mart_is_exchanged_for_its_new_version(spark):
+    root = tempfile.mkdtemp(prefix="marts-")
+    for rows in (3, 5):
+        publish_mart(spark, spark.range(rows), "exchanged", root, "mart_exchange")
+        assert spark.table("mart_exchange.exchanged").count() == rows
 
 
 def test_usage_totals_count_late_arrivals(spark):
