@@ -24,7 +24,7 @@ from __future__ import annotations
 from decimal import Decimal
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrierlake.functions import is_live, month_start, normalize_email, utc_date
@@ -174,12 +174,12 @@ class EventApplication:
     def outcomes(self) -> DataFrame:
         """Per distinct event: type, payload customer and outcome (applied, ignored, rejected)."""
         e = self.events.withColumn("reason", self.reject_reason())
-        live_tickets = self.tables["support_tickets"].where(is_live("_cdc_op")).select(
-            F.col("ticket_id").alias("_tid"), F.lit(True).alias("_ticket_live"))
+        tickets = self.live_tickets().select(F.col("ticket_id").alias("_tid"), "since")
         closes = (e.where((F.col("event_type") == "support_close") & F.col("reason").isNull())
-                  .join(live_tickets, F.col("support_close.ticket_id") == F.col("_tid"), "left")
+                  .join(tickets, F.col("support_close.ticket_id") == F.col("_tid"), "left")
                   .select("event_id", "event_type", "customer_id", "reason",
-                          F.when(F.col("_ticket_live").isNull(), F.lit("ignored")).alias("note")))
+                          F.when(~F.coalesce(F.col("since") < F.col("event_id"), F.lit(False)), F.lit("ignored"))
+                          .alias("note")))
         signups = (e.where((F.col("event_type") == "new_customer") & F.col("reason").isNull())
                    .join(self.signups.select("event_id", "customer_inserted", "subscription_inserted"),
                          "event_id", "left")
@@ -237,6 +237,7 @@ class EventApplication:
             F.sum("usage.sms_sent").alias("d_sms"),
             F.sum("usage.intl_calls_min").alias("d_intl"),
             F.sum("usage.roaming_days").alias("d_roam"),
+            F.max("ts").alias("last_ts"),
         )
 
     def usage_totals(self) -> DataFrame:
@@ -264,7 +265,7 @@ class EventApplication:
 
     def _billing_events(self) -> DataFrame:
         b = self._applied("billing")
-        return b.select("event_id", "customer_id", month_start(utc_date("ts")).alias("billing_month"),
+        return b.select("event_id", "ts", "customer_id", month_start(utc_date("ts")).alias("billing_month"),
                         F.col("billing.base_charge").cast("decimal(10,2)").alias("base_charge"),
                         F.col("billing.overage_charge").cast("decimal(10,2)").alias("overage_charge"),
                         F.col("billing.discount_amount").cast("decimal(10,2)").alias("discount_amount"),
@@ -285,7 +286,7 @@ class EventApplication:
         """One appended invoice per applied billing event, ids after the largest in use."""
         start = max_id(self.tables["billing_records"], "bill_id")
         ev = self._billing_events().select(
-            F.col("event_id").alias("source_event_id"), "customer_id", "billing_month", "base_charge",
+            F.col("event_id").alias("source_event_id"), "ts", "customer_id", "billing_month", "base_charge",
             F.coalesce("overage_charge", F.lit(Decimal("0.00")).cast("decimal(10,2)")).alias("overage_charge"),
             F.coalesce("discount_amount", F.lit(Decimal("0.00")).cast("decimal(10,2)")).alias("discount_amount"),
             "total_amount", "payment_status", "payment_date")
@@ -313,43 +314,63 @@ class EventApplication:
 
     # -- tickets ------------------------------------------------------------------------
 
-    def new_tickets(self) -> DataFrame:
-        start = max_id(self.tables["support_tickets"], "ticket_id")
+    @cached_property
+    def opened_tickets(self) -> DataFrame:
+        """One ticket per applied opening event, with the event's time; ids after the largest in use."""
         o = self._applied("support_open").select(
-            F.col("event_id").alias("source_event_id"), "customer_id", utc_date("ts").alias("ticket_date"),
+            F.col("event_id").alias("source_event_id"), "ts", "customer_id", utc_date("ts").alias("ticket_date"),
             F.col("support_open.category").alias("category"),
             F.coalesce(F.col("support_open.priority"), F.lit(DEFAULT_TICKET_PRIORITY)).alias("priority"),
             F.lit(OPEN_STATUS).alias("status"),
             F.lit(None).cast("int").alias("resolution_days"), F.lit(None).cast("int").alias("satisfaction_score"))
-        out = assign_sequential_ids(o, "source_event_id", start, "ticket_id")
-        return out.select("ticket_id", "source_event_id", "customer_id", "ticket_date", "category", "priority",
-                          "status", "resolution_days", "satisfaction_score")
+        return assign_sequential_ids(o, "source_event_id", max_id(self.tables["support_tickets"], "ticket_id"),
+                                     "ticket_id")
+
+    def new_tickets(self) -> DataFrame:
+        return self.opened_tickets.select("ticket_id", "source_event_id", "customer_id", "ticket_date", "category",
+                                          "priority", "status", "resolution_days", "satisfaction_score")
+
+    def live_tickets(self) -> DataFrame:
+        """Tickets that can be closed, with ``since``: their opening event, or -1 if live from the start."""
+        cols = ["ticket_id", "customer_id", "status", "resolution_days", "satisfaction_score"]
+        start = self.tables["support_tickets"].where(is_live("_cdc_op")).select(
+            *cols, F.lit(-1).cast("bigint").alias("since"))
+        return start.unionByName(self.opened_tickets.select(*cols, F.col("source_event_id").alias("since")))
+
+    def ticket_closes(self) -> DataFrame:
+        """The last close event of each ticket named by one: ticket_id and ``w``."""
+        return (self._closes().groupBy(F.col("support_close.ticket_id").alias("ticket_id"))
+                .agg(F.max_by(F.struct("event_id", "ts", "support_close.resolution_days",
+                                       "support_close.satisfaction_score"), F.col("event_id")).alias("w")))
+
+    def _closes(self) -> DataFrame:
+        """Close events name a ticket, not a customer, so they need no look at the customers."""
+        close = F.col("event_type") == "support_close"
+        found = self.events.where(close) if "events" in vars(self) else prepare_events(self.raw_events.where(close))
+        return found.where("has_payload")
 
     def closed_tickets(self) -> DataFrame:
-        """Live tickets after the close events; the highest event id wins per ticket."""
-        t = self.tables["support_tickets"].where(is_live("_cdc_op"))
-        # Closes name a ticket, not a customer, so no sign-up has to be resolved for them.
-        closes = self.raw_events.where(F.col("event_type") == "support_close")
-        c = (prepare_events(closes).where("has_payload")
-             .groupBy(F.col("support_close.ticket_id").alias("ticket_id"))
-             .agg(F.max_by(F.struct("event_id", "support_close.resolution_days",
-                                    "support_close.satisfaction_score"), F.col("event_id")).alias("w")))
-        j = t.join(c, "ticket_id", "left")
-        hit = F.col("w").isNotNull()
+        """Live tickets after all events; a ticket's last close counts unless it precedes the ticket's opening."""
+        j = self.live_tickets().join(self.ticket_closes(), "ticket_id", "left")
+        hit = F.coalesce(F.col("w.event_id") > F.col("since"), F.lit(False))
         return j.select(
             "ticket_id", "customer_id",
             F.when(hit, F.lit(CLOSED_STATUS)).otherwise(F.col("status")).alias("status"),
             F.when(hit, F.col("w.resolution_days")).otherwise(F.col("resolution_days")).alias("resolution_days"),
             F.when(hit, F.col("w.satisfaction_score")).otherwise(F.col("satisfaction_score"))
             .alias("satisfaction_score"),
-            F.col("w.event_id").alias("closed_by_event"))
+            F.when(hit, F.col("w.event_id")).alias("closed_by_event"))
 
     # -- network ------------------------------------------------------------------------
 
     def new_readings(self) -> DataFrame:
+        return self.readings_with_time().drop("ts")
+
+    def readings_with_time(self) -> DataFrame:
+        """One reading per applied network event, with the event's time."""
         n = self._applied("network")
         return n.select(
-            F.col("event_id").alias("source_event_id"), "customer_id", utc_date("ts").alias("event_date"),
+            F.col("event_id").alias("source_event_id"), "ts", "customer_id", utc_date("ts").alias("event_date"),
             F.col("network.signal_strength").alias("signal_strength"),
             F.coalesce(F.col("network.dropped_calls"), F.lit(0)).alias("dropped_calls"),
             F.col("network.data_speed_mbps").alias("data_speed_mbps"),
@@ -357,30 +378,46 @@ class EventApplication:
 
     # -- churn --------------------------------------------------------------------------
 
-    def churns(self) -> DataFrame:
-        """Per churned customer: latest churn date and reason, and subscriptions ended."""
+    @cached_property
+    def churned(self) -> DataFrame:
+        """Per churned customer: the last churn event's date, reason and time, and the first one's date."""
         c = self._applied("churn").groupBy("customer_id").agg(
             F.max_by(F.struct("ts", F.col("churn.churn_reason").alias("churn_reason")), F.col("event_id"))
             .alias("last"),
             F.min_by("ts", "event_id").alias("first_ts"))
-        c = c.select("customer_id", utc_date("last.ts").alias("churn_date"), "last.churn_reason",
-                     F.col("last.ts").alias("churn_ts"), utc_date("first_ts").alias("first_churn_date"))
-        subs = self.tables["customer_subscriptions"].where(is_live("_cdc_op") & (F.col("is_active") == 1)) \
-            .select("subscription_id", "customer_id", F.date_from_unix_date(F.col("start_date").cast("int"))
-                    .alias("start_date"))
-        ended = (subs.join(c.select("customer_id", "first_churn_date"), "customer_id")
-                 .where(F.col("start_date") <= F.col("first_churn_date"))
+        return c.select("customer_id", utc_date("last.ts").alias("churn_date"), "last.churn_reason",
+                        F.col("last.ts").alias("churn_ts"), utc_date("first_ts").alias("first_churn_date"))
+
+    def churns(self) -> DataFrame:
+        """``churned`` with the number of subscriptions ended, those of sign-ups included."""
+        ended = (self.ended_subscriptions().select("customer_id")
+                 .unionByName(self.ended_new_subscriptions().select("customer_id"))
                  .groupBy("customer_id").agg(F.count(F.lit(1)).alias("subscriptions_ended")))
-        return c.join(ended, "customer_id", "left").withColumn(
+        return self.churned.join(ended, "customer_id", "left").withColumn(
             "subscriptions_ended", F.coalesce("subscriptions_ended", F.lit(0)).cast("bigint"))
 
     def ended_subscriptions(self) -> DataFrame:
-        """Subscription ids that churn ends, with their end date."""
-        c = self.churns().select("customer_id", "first_churn_date")
+        """Subscriptions active from the start that churn ends, with their end date."""
+        c = self.churned.select("customer_id", "first_churn_date", "churn_ts")
         subs = self.tables["customer_subscriptions"].where(is_live("_cdc_op") & (F.col("is_active") == 1))
         return (subs.join(c, "customer_id")
                 .where(F.date_from_unix_date(F.col("start_date").cast("int")) <= F.col("first_churn_date"))
-                .select("subscription_id", "customer_id", F.col("first_churn_date").alias("end_date")))
+                .select("subscription_id", "customer_id", F.col("first_churn_date").alias("end_date"), "churn_ts"))
+
+    def ended_new_subscriptions(self) -> DataFrame:
+        """Sign-ups' subscriptions that churn ends: the first churn event after the sign-up decides.
+
+        Going back through a customer's events, the churn event seen last is the next one after each sign-up.
+        """
+        added = self.new_subscriptions().select("customer_id", F.col("source_event_id").alias("event_id"), "start_date",
+                                                F.lit(None).cast("timestamp").alias("churn_ts"))
+        churn = self._applied("churn").select("customer_id", "event_id", F.lit(None).cast("date").alias("start_date"),
+                                              F.col("ts").alias("churn_ts"))
+        back = Window.partitionBy("customer_id").orderBy(F.desc("event_id")).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        following = added.unionByName(churn).withColumn("churn_ts", F.last("churn_ts", ignorenulls=True).over(back))
+        return following.where(F.col("start_date") <= utc_date("churn_ts")).select(
+            F.col("event_id").alias("source_event_id"), "customer_id", utc_date("churn_ts").alias("end_date"), "churn_ts")
 
     def customers_after(self) -> DataFrame:
         existing = self.tables["customers"].where(is_live("_cdc_op")).select(
@@ -392,7 +429,7 @@ class EventApplication:
         new = self.signup_customer_rows().select(
             "customer_id", F.lit("signup").alias("origin"), "signup_date", "is_churned", "churn_date",
             "churn_reason", "updated_at")
-        ch = self.churns().select("customer_id", F.col("churn_date").alias("c_date"),
+        ch = self.churned.select("customer_id", F.col("churn_date").alias("c_date"),
                                   F.col("churn_reason").alias("c_reason"), "churn_ts")
         j = existing.unionByName(new).join(ch, "customer_id", "left")
         hit = F.col("churn_ts").isNotNull()

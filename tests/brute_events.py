@@ -44,6 +44,8 @@ def apply(events: pd.DataFrame, customers: pd.DataFrame, usage: pd.DataFrame, ti
     known = {cid: -1 for cid in live_c["customer_id"]}
     emails = {_norm(e) for e in live_c["email"] if _none(e) is not None}
     live_tickets = set(_live(tickets)["ticket_id"])
+    next_ticket = int(tickets["ticket_id"].max()) + 1
+    added, churn_days = [], []
     totals = {}
     u = _live(usage).sort_values("usage_id")
     for r in u.itertuples():
@@ -77,6 +79,8 @@ def apply(events: pd.DataFrame, customers: pd.DataFrame, usage: pd.DataFrame, ti
             email_taken = e is not None and e in emails
             ins = cid is not None and not id_taken and not email_taken
             signups[r.event_id] = (cid, ins, ins or id_taken)
+            if ins or id_taken:
+                added.append((cid, r.event_id, pd.Timestamp(r.ts).date()))
             if ins:
                 known[cid] = r.event_id
                 emails.add(e)
@@ -88,6 +92,9 @@ def apply(events: pd.DataFrame, customers: pd.DataFrame, usage: pd.DataFrame, ti
                 closes[payload["ticket_id"]] = (r.event_id, _none(payload["resolution_days"]),
                                                 _none(payload["satisfaction_score"]))
             continue
+        if t == "support_open":
+            live_tickets.add(next_ticket)
+            next_ticket += 1
         if t == "billing":
             month = pd.Timestamp(r.ts).date().replace(day=1)
             billing.append((cid, month, r.event_id, payload))
@@ -102,6 +109,7 @@ def apply(events: pd.DataFrame, customers: pd.DataFrame, usage: pd.DataFrame, ti
                 if row[i] is not None and inc[i] is not None:
                     row[i] = row[i] + inc[i]
         if t == "churn":
+            churn_days.append((cid, r.event_id, pd.Timestamp(r.ts).date()))
             first = churn.get(cid, (None, None, pd.Timestamp(r.ts)))[2]
             churn[cid] = (pd.Timestamp(r.ts).date(), _none(payload["churn_reason"]), first)
         outcomes[r.event_id] = "applied"
@@ -111,6 +119,9 @@ def apply(events: pd.DataFrame, customers: pd.DataFrame, usage: pd.DataFrame, ti
         s = live_s[(live_s["customer_id"] == cid) & (live_s["is_active"] == 1)]
         first_day = (pd.Timestamp(first).normalize() - pd.Timestamp("1970-01-01")).days
         ended[cid] = int((s["start_date"] <= first_day).sum())
+    for cid, signed_up, start in added:
+        day = next((d for c, e, d in churn_days if c == cid and e > signed_up), None)
+        ended[cid] = ended.get(cid, 0) + (day is not None and start <= day)
     return {"outcomes": outcomes, "signups": signups, "usage": totals, "reasons": reasons, "billing": billing,
             "closes": closes, "churn": {c: (v[0], v[1], ended[c]) for c, v in churn.items()}}
 
