@@ -138,6 +138,17 @@ def lifetime_revenue(revenue: DataFrame, with_annual_estimate: bool = False) ->
     return revenue.groupBy("customer_id").agg(*measures)
 
 
+def customer_risk_and_revenue(dim: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Each customer's churn signals and score next to what they have been billed so far."""
+    billed = revenue.groupBy("customer_id").agg(F.sum("total_amount").alias("billed"),
+                                                F.count_distinct("billing_month").alias("months"))
+    return dim.join(billed, "customer_id", "left").select(
+        "customer_id", "is_churned", "churn_date", "plan_type", "tenure_days", "total_tickets", "open_tickets",
+        "avg_satisfaction", "total_outage_minutes", "poor_network_pct", "churn_risk_score",
+        F.coalesce("billed", dec("0.00", 18, 2)).cast("decimal(18,2)").alias("lifetime_revenue"),
+        F.coalesce("months", F.lit(0).cast("bigint")).alias("active_months"))
+
+
 def fct_churn_events(dim: DataFrame, revenue: DataFrame) -> DataFrame:
     """One row per churned customer with revenue impact, signals and churn category."""
     churned = dim.where(F.col("is_churned"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrierlake.functions import (
@@ -23,6 +23,7 @@ from carrierlake.functions import (
     pct_half_up,
     rounded_ratio,
 )
+from carrierlake.operators.events import CLOSED_STATUS
 from carrierlake.plans.intermediate import DEFAULT_AS_OF, latest_subscription
 from carrierlake.plans.marts import usage_by_customer_month
 from carrierlake.specs import OPEN_TICKET_STATUSES, TABLE_NAMES
@@ -235,12 +236,16 @@ def approx_monthly_active_customers(revenue: DataFrame, rsd: float = 0.01) -> Da
     )
 
 
-def active_month_spine(customers: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """One row per customer and calendar month of service, both end months included."""
+def service_period(customers: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """First and last month of service (m0, m1) of each customer who has any."""
     start = month_start("signup_date")
     end = month_start(F.coalesce(F.col("churn_date"), date_lit(as_of)))
-    c = customers.select("customer_id", start.alias("m0"), end.alias("m1")).where(F.col("m1") >= F.col("m0"))
-    return c.select("customer_id", F.explode(
+    return customers.select("customer_id", start.alias("m0"), end.alias("m1")).where(F.col("m1") >= F.col("m0"))
+
+
+def active_month_spine(customers: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One row per customer and calendar month of service, both end months included."""
+    return service_period(customers, as_of).select("customer_id", F.explode(
         F.sequence("m0", "m1", F.expr("INTERVAL 1 MONTH"))).alias("billing_month"))
 
 
@@ -319,3 +324,90 @@ def revenue_at_risk_by_segment(dim: DataFrame, revenue: DataFrame) -> DataFrame:
         F.sum("monthly").cast("decimal(18,2)").alias("monthly_revenue_at_risk"),
         mean_half_up("churn_risk_score", 2, precision=10).alias("avg_risk_score"),
     )
+
+
+def ticket_resolution_sla(tickets: DataFrame, target_days: int = 7) -> DataFrame:
+    """Share of closed tickets resolved within ``target_days``, per month of opening, category and priority."""
+    closed = tickets.where(F.col("status") == CLOSED_STATUS)
+    return closed.groupBy(month_start("ticket_date").alias("ticket_month"), "category", "priority").agg(
+        F.count(F.lit(1)).alias("closed_tickets"),
+        F.count_if(F.col("resolution_days") <= target_days).alias("resolved_in_target"),
+    ).withColumn("resolved_in_target_pct", pct_half_up("resolved_in_target", "closed_tickets", 2, 5))
+
+
+def signup_cohort_retention(customers: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Customers of each sign-up month still in service after each further month, up to the month of ``as_of``.
+
+    Customers are first counted by sign-up month and months of service; only these few counts are spread over months.
+    """
+    last = month_start(date_lit(as_of))
+
+    def months_after(start: str, end: Column) -> Column:
+        return F.months_between(end, F.col(start)).cast("int")
+
+    spans = (service_period(customers, as_of).where(F.col("m0") <= last)
+             .groupBy("m0", months_after("m0", F.least(F.col("m1"), last)).alias("served"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    by_month = spans.select(F.col("m0").alias("cohort_month"), "served", "n", F.explode(
+        F.sequence(F.lit(0), months_after("m0", last))).alias("months_since_signup"))
+    return by_month.groupBy("cohort_month", "months_since_signup").agg(
+        F.sum("n").alias("cohort_size"),
+        F.sum(F.when(F.col("served") >= F.col("months_since_signup"), F.col("n")).otherwise(0)).alias("retained"),
+    ).withColumn("retention_pct", pct_half_up("retained", "cohort_size", 2, 5))
+
+
+def revenue_movements(bills: DataFrame) -> DataFrame:
+    """Each month's change in billed revenue by cause; closing = opening + gains - losses.
+
+    Invoices are reduced to one amount per customer and month.  Each amount then counts twice: in its own month,
+    against the customer's month before, and as the opening revenue, perhaps lost, of the month after.
+    """
+    paid = bills.groupBy("customer_id", month_start("billing_month").alias("month")).agg(
+        F.sum("total_amount").alias("now"))
+    by_customer = Window.partitionBy("customer_id").orderBy("month")
+    before, last = F.lag("now").over(by_customer), F.lag("month").over(by_customer)
+    following = F.add_months("month", 1)
+    p = paid.withColumn("before", before).withColumn("last", last).withColumn(
+        "stays", F.coalesce(F.lead("month").over(by_customer) == following, F.lit(False)))
+    now, follows = F.col("now"), F.add_months("last", 1) == F.col("month")
+    change = F.when(follows, now - F.col("before"))
+    amounts = {
+        "opening_revenue": (None, now),
+        "new_revenue": (F.when(F.col("last").isNull(), now), None),
+        "returning_revenue": (F.when(~follows, now), None),
+        "expansion_revenue": (F.when(change > 0, change), None),
+        "contraction_revenue": (F.when(change < 0, -change), None),
+        "lost_revenue": (None, F.when(~F.col("stays"), now)),
+        "closing_revenue": (now, None),
+    }
+
+    def entry(month: Column, side: int) -> Column:
+        return F.struct(month.alias("month"), *(
+            (F.lit(None) if a[side] is None else a[side]).cast("decimal(18,2)").alias(name) for name, a in amounts.items()))
+
+    entries = p.select(F.explode(F.array(entry(F.col("month"), 0), entry(following, 1))).alias("e")).select("e.*")
+    sums = entries.groupBy("month").agg(*(F.sum(name).alias(name) for name in amounts))
+    calendar = paid.agg(F.min("month").alias("a"), F.max("month").alias("b")).select(
+        F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return calendar.join(sums, "month", "left").select("month", *(
+        F.coalesce(F.col(name), dec("0.00", 18, 2)).cast("decimal(18,2)").alias(name) for name in amounts))
+
+
+def billing_reconciliation(rated: DataFrame, bills: DataFrame) -> DataFrame:
+    """Compare every customer month's invoices with its rated charge, over the months that were billed."""
+    month = month_start("billing_month")
+    first, last = bills.agg(F.min(month), F.max(month)).first()
+    charge = F.col("base_charge") + F.coalesce(F.col("overage_charge"), dec("0.00", 10, 2))
+    billed = bills.groupBy("customer_id", month.alias("billing_month")).agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum(charge).cast("decimal(18,2)").alias("billed_charge"))
+    expected = rated.where(F.col("billing_month").between(F.lit(first), F.lit(last))).select(
+        "customer_id", "billing_month", F.col("total_amount").alias("expected_charge"))
+    none = dec("0.00", 18, 2)
+    j = expected.join(billed, ["customer_id", "billing_month"], "full_outer").select(
+        "customer_id", "billing_month", F.coalesce("invoices", F.lit(0).cast("bigint")).alias("invoices"),
+        "expected_charge", F.coalesce("billed_charge", none).alias("billed_charge"))
+    difference = (F.col("billed_charge") - F.coalesce(F.col("expected_charge").cast("decimal(18,2)"), none))
+    return j.withColumn("difference", difference.cast("decimal(18,2)")).withColumn(
+        "finding", F.when(F.col("expected_charge").isNull(), "unexpected").when(F.col("invoices") == 0, "missing")
+        .when(F.col("invoices") > 1, "repeated").when(F.col("difference") < 0, "underbilled")
+        .when(F.col("difference") > 0, "overbilled").otherwise("correct"))

@@ -179,6 +179,22 @@ def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return inserted
 
 
+def ticket_resolution_sla(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.ticket_resolution_sla(_models(spark, folder).tickets)
+
+
+def signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.signup_cohort_retention(_models(spark, folder).customers)
+
+
+def revenue_movements(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.revenue_movements(_models(spark, folder).bills)
+
+
+def billing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.billing_reconciliation(invoice_rating(spark, folder), _models(spark, folder).bills)
+
+
 # Change log --------------------------------------------------------------------
 
 def _start_tables(t: TableSource, names=None) -> dict[str, DataFrame]:
@@ -288,6 +304,12 @@ def schema_evolution_merge(spark: SparkSession, folder: str) -> DataFrame:
     return df.select("customer_id", "_cdc_op", deleted.alias("__deleted"))
 
 
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    from carrierlake.plans.history import customer_history as build
+    t = TableSource(spark, folder)
+    return build(t.customers, t.change_log())
+
+
 # Business events -------------------------------------------------------------------
 
 EVENT_TABLES = ("customers", "customer_subscriptions", "usage_records", "billing_records", "support_tickets",
@@ -432,6 +454,35 @@ def mart_refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
     return rebuild()
 
 
+def live_churn_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies the events as a stream, rebuilding the marts every 300 s and once more at the end.
+
+    Returns each customer's risk and revenue from the last rebuild.
+    """
+    from carrierlake.plans.marts import customer_risk_and_revenue
+    from carrierlake.plans.refresh import refresh_marts
+    from carrierlake.session import scratch_path
+    from carrierlake.sources.tables import FrameSource, table_path
+    from carrierlake.streaming.cdc import start_clock
+    from carrierlake.streaming.events import start_event_stream
+    start = _start_tables(TableSource(spark, folder))
+    root = scratch_path(spark, "live-marts")
+    query, sink = start_event_stream(spark, table_path(folder, "business_events"), start, f"{root}/state",
+                                     f"{root}/checkpoint")
+    database = "live_churn_marts"
+
+    def rebuild() -> None:
+        refresh_marts(spark, FrameSource(spark, start | sink.state.current()), f"{root}/marts", database)
+    clock = start_clock(spark, rebuild, f"{root}/clock")
+    try:
+        query.awaitTermination()
+    finally:
+        clock.stop()
+    rebuild()
+    return customer_risk_and_revenue(spark.table(f"{database}.dim_customers"),
+                                     spark.table(f"{database}.fct_monthly_revenue"))
+
+
 def cdc_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Syncs the change log as a stream, one file a batch, then starts it again from its stored progress.
 

@@ -1,11 +1,14 @@
 """Set-based event application against the one-at-a-time reference applier."""
 
+import datetime as dt
 from decimal import Decimal
 
 import pandas as pd
 import pytest
 
 from carrierlake import queries as q
+from carrierlake.operators.events import EventApplication
+from carrierlake.plans.apply import updated_tables
 from carrierlake.sources.tables import TableSource
 from tests import brute_events
 
@@ -89,3 +92,32 @@ def test_new_ids_follow_existing(spark, sf001):
     assert list(new["bill_id"]) == list(range(start + 1, start + 1 + len(new)))
     assert bills["bill_id"].is_unique
     assert not pd.isna(new["overage_charge"]).any()
+
+
+def test_events_act_on_what_earlier_events_made(spark, sf001):
+    """Made-up events: a ticket is opened and then closed, and a customer signs up, leaves and signs up again."""
+    tables = {n: TableSource(spark, sf001).raw(n).limit(0) for n in q.EVENT_TABLES}
+    schema = TableSource(spark, sf001).business_events().schema
+    day = [dt.datetime(2024, 10, d, 12) for d in range(1, 10)]
+
+    def event(event_id, kind, **payload):
+        fields = dict.fromkeys(schema.names) | {"event_id": event_id, "ts": day[event_id], "ingested_at": day[event_id],
+                                                "event_type": kind}
+        fields[kind] = dict.fromkeys(schema[kind].dataType.names) | payload
+        return tuple(fields[n] for n in schema.names)
+
+    who = {"customer_id": "CUST9"}
+    events = spark.createDataFrame([
+        event(1, "new_customer", plan_id=1, **who), event(2, "support_close", ticket_id=1, resolution_days=9),
+        event(3, "support_open", category="Billing", **who), event(4, "support_close", ticket_id=1, resolution_days=2),
+        event(5, "churn", churn_reason="price", **who), event(6, "new_customer", plan_id=2, **who),
+        event(7, "churn", churn_reason="move", **who), event(8, "new_customer", plan_id=3, **who)], schema)
+    app = EventApplication(events, tables)
+    after = {n: df.collect() for n, df in updated_tables(app).items()}
+    assert {r.event_id for r in after["event_outcomes"] if r.outcome != "applied"} == {2}
+    assert [(r.ticket_id, r.status, r.resolution_days) for r in after["support_tickets"]] == [(1, "Closed", 2)]
+    assert [tuple(r) for r in app.closed_tickets().collect()] == [(1, "CUST9", "Closed", 2, None, 4)]
+    ends = {r.plan_id: (r.is_active, r.end_date) for r in after["customer_subscriptions"]}
+    days = {d: (day[d].date() - dt.date(1970, 1, 1)).days for d in (5, 7)}
+    assert ends == {1: (0, days[5]), 2: (0, days[7]), 3: (1, None)}
+    assert [r.subscriptions_ended for r in app.churns().collect()] == [2]

@@ -10,9 +10,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from carrierlake import queries as q
+from carrierlake.plans.marts import customer_risk_and_revenue
+from carrierlake.plans.models import Models
 from carrierlake.plans.refresh import publish_mart
 from carrierlake.plans.sync import table_summary
-from carrierlake.sources.tables import TableSource
+from carrierlake.sources.tables import FrameSource, TableSource
 from carrierlake.specs import TABLE_NAMES
 from carrierlake.streaming.aggregates import start_usage_totals
 from carrierlake.streaming.cdc import start_cdc_stream, start_clock
@@ -105,3 +107,14 @@ def test_usage_totals_count_late_arrivals(spark):
     start_usage_totals(spark, f"{root}/events", f"{root}/out", f"{root}/checkpoint", max_files_per_trigger=1) \
         .awaitTermination()
     assert _rows(spark.read.parquet(f"{root}/out")) == _rows(q.stream_usage_totals(spark, folder))
+
+
+def test_live_marts_equal_the_batch_job(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    paths = q.write_event_application(spark, folder)
+    tables = {n: spark.read.parquet(paths[n]) for n in q.EVENT_TABLES}
+    tables["subscription_plans"] = TableSource(spark, folder).subscription_plans
+    m = Models(spark, "", tables=FrameSource(spark, tables))
+    want = customer_risk_and_revenue(m.dim_customers, m.monthly_revenue).collect()
+    got = q.live_churn_marts(spark, folder).collect()
+    assert len(got) == m.customers.count() and set(got) == set(want)
