@@ -1,9 +1,9 @@
-"""Toxicity by the nearest labelled examples, by exact cosine of TF-IDF vectors.
+"""Toxicity by the nearest labelled examples, by exact cosine of weighted TF-IDF vectors.
 
-Terms are the first characters of words, so that inflected forms count together.  Only terms that labelled texts show
-to be far commoner in toxic text take part; most documents have none and need no search.  The examples are held in an
-inverted index whose postings are cut into blocks, each with its largest weight.  A search visits blocks in the order
-of what they could yield at most, and ends when no block can better the neighbours found.
+All words of a text are terms, and so are the first characters of each, so that inflected forms count together too.  A
+term weighs more the surer labelled texts show it to be commoner in toxic text, but none weighs nothing: every document
+with a word is compared with all examples of both classes.  The examples are held in an inverted index, whose
+commonest terms are rows of a matrix.
 """
 
 from __future__ import annotations
@@ -11,160 +11,160 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrierlake.llm.labelled import Calibration, examples
-from carrierlake.llm.words import blocks, split_words
+from carrierlake.llm.words import blocks, number_words, split_words
 from carrierlake.session import cut_lineage
 
 #: Labelled documents of each class to learn from.
 EXAMPLES = 3000
-#: Terms are cut to so many characters; at most so many take part.
-TERM_CHARS, TERMS = 5, 4096
-#: A term must follow so many different terms in toxic examples, and be so many times as frequent there as elsewhere.
-CONTEXTS, LIFT = 10, 8
+#: So many first characters of a word are a term of their own.
+START_CHARS = 5
+#: A term's weight is its log lift in toxic text, less so many standard errors, and at least ``LEAST``.
+ERRORS, LEAST = 2.5, 0.1
 NEIGHBOURS = 15
-BLOCK = 64
+#: Terms held as rows of a matrix, and documents compared at a time.
+COMMON, TOGETHER = 1024, 256
 #: A similarity's worth of doubt: neighbours that are hardly similar count little.
 DOUBT = 0.1
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
-def terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The terms of all texts in order, in lower case and without punctuation, and each one's text."""
-    words, counts = split_words(pc.utf8_lower(texts))
-    return (pc.utf8_slice_codeunits(pc.ascii_trim(words, characters=PUNCTUATION), 0, TERM_CHARS),
-            np.repeat(np.arange(len(counts)), counts))
-
+def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Each term's text, its code and the code before it (-1 at a text's start), and the distinct terms by code.
 
-def telling_terms(known: DataFrame) -> list[str]:
-    """The terms that mark toxic text, from rows of label and text.
-
-    A term counts once for each different term before it, so that a passage copied into many examples counts once.
+    Terms are in lower case and without punctuation around them; a blank marks the starts of words.
     """
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, BLOCK_BYTES):
-            terms, row = terms_of(block["text"])
-            before = np.arange(len(terms)) - 1
-            first = np.diff(row, prepend=-1) != 0
-            yield pa.record_batch([block["label"].take(pa.array(row)), terms,
-                                   terms.take(pa.array(before, mask=first))], ["label", "term", "before"])
-
-    seen = known.select("label", "text").mapInArrow(pairs, "label int, term string, before string").distinct()
-    counted = cut_lineage(seen.groupBy("term").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other")))
-    toxic, other = counted.agg(F.sum("toxic"), F.sum("other")).first()
-    return [r["term"] for r in counted.where(
-        (F.col("toxic") >= CONTEXTS) & (F.col("toxic") * (other or 1) >= LIFT * (F.col("other") + 1) * (toxic or 1)))
-        .orderBy(F.desc("toxic"), "term").limit(TERMS).collect()]
-
-
-def count_terms(documents: DataFrame, terms: list[str]) -> DataFrame:
-    """doc_id, and the numbers and counts of the given terms in the text."""
-    wanted = pa.array(terms, pa.string())
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, BLOCK_BYTES):
-            found, row = terms_of(block["text"])
-            number = pc.fill_null(pc.index_in(found, wanted), -1).to_numpy()
-            keys, counts = np.unique(row[number >= 0] * len(terms) + number[number >= 0], return_counts=True)
-            ends = pa.array(np.searchsorted(keys, np.arange(len(block) + 1) * max(len(terms), 1)), pa.int32())
-            yield pa.record_batch(
-                [block["doc_id"], pa.ListArray.from_arrays(ends, pa.array(keys % max(len(terms), 1), pa.int32())),
-                 pa.ListArray.from_arrays(ends, pa.array(counts, pa.int32()))], ["doc_id", "terms", "counts"])
-
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        count, "doc_id long, terms array<int>, counts array<int>")
+    words, counts = split_words(pc.utf8_lower(texts))
+    code, distinct = number_words(pc.ascii_trim(words, characters=PUNCTUATION))
+    start, starts = number_words(pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, START_CHARS), "", " "))
+    row = np.repeat(np.arange(len(counts)), counts)
+    first = np.diff(row, prepend=-1) != 0
+    both = [code, len(distinct) + start[code]]
+    before = np.concatenate([np.where(first, -1, np.roll(c, 1)) for c in both])
+    filled = np.tile(pc.not_equal(distinct, "").to_numpy(zero_copy_only=False)[code], 2)
+    return np.tile(row, 2)[filled], np.concatenate(both)[filled], before[filled], pa.concat_arrays([distinct, starts])
+
+
+class Weights:
+    """The weight of every term, learnt from labelled texts; terms that none of them has share one weight."""
+
+    def __init__(self, texts: pa.Array, labels: np.ndarray):
+        row, term, before, self.terms = terms_of(texts)
+        size = len(self.terms)
+        # A term counts once for each different term before it, so that a passage copied into many examples counts once.
+        seen = np.unique((labels[row] * size + term) * (size + 1) + before + 1) // (size + 1)
+        other, toxic = np.bincount(seen, minlength=2 * size).reshape(2, size)
+        lift = np.log((toxic + 0.5) / (other + 0.5)) - np.log((toxic.sum() + 1) / (other.sum() + 1))
+        error = np.sqrt(1 / (toxic + 1) + 1 / (other + 1))
+        held = np.bincount(np.unique(row * size + term) % max(size, 1), minlength=size)
+        rarity = np.log((1 + len(texts)) / (1 + np.append(held, 0))) + 1
+        self.weight = rarity * np.append(np.maximum(lift - ERRORS * error, 0) + LEAST, LEAST)
+
+    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, term and weight of each entry of the texts' vectors of length 1; unknown terms only add to the length."""
+        row, term, _, names = terms_of(texts)
+        size = max(len(names), 1)
+        keys, counts = np.unique(row * size + term, return_counts=True)
+        row = keys // size
+        term = pc.fill_null(pc.index_in(names, self.terms), len(self.terms)).to_numpy()[keys % size]
+        weight = (1 + np.log(counts)) * self.weight[term]
+        weight /= np.sqrt(np.bincount(row, weight ** 2))[row]
+        known = term < len(self.terms)
+        return row[known], term[known], weight[known]
 
 
 class Index:
-    """Inverted index of TF-IDF vectors of length 1, with each block's largest weight for every term."""
+    """Inverted index of vectors of length 1."""
 
     def __init__(self, ids: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray):
-        order = sorted(range(len(vectors)), key=lambda i: (vectors[i][0].tolist(), ids[i]))  # like beside like
-        self.ids, self.labels = ids[order], labels[order]
-        self.blocks = -(-len(ids) // BLOCK)
-        place = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
-        term = np.concatenate([vectors[i][0] for i in order] or [np.empty(0, dtype=np.int64)])
-        weight = np.concatenate([vectors[i][1] for i in order] or [np.empty(0)])
-        self.postings = {}
-        for t in np.unique(term):
-            places, weights = place[term == t], weight[term == t]
-            starts = np.flatnonzero(np.diff(places // BLOCK, prepend=-1))
-            self.postings[int(t)] = (places, weights, places[starts] // BLOCK, np.maximum.reduceat(weights, starts))
+        self.ids, self.labels = ids, labels
+        place = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
+        term = np.concatenate([np.empty(0, dtype=np.int64), *(t for t, _ in vectors)])
+        order = np.argsort(term, kind="stable")
+        self.place = place[order].astype(np.int32)
+        self.weight = np.concatenate([np.empty(0), *(w for _, w in vectors)])[order]
+        often = np.bincount(term)
+        self.start = np.append(0, often.cumsum())
+        common = np.argsort(-often, kind="stable")[:COMMON]
+        self.row = np.full(len(often), -1)
+        self.row[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), len(vectors)), dtype=np.float32)
+        held = self.row[term[order]]
+        self.common[held[held >= 0], self.place[held >= 0]] = self.weight[held >= 0]
+
+    def similarities(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, rows: int) -> np.ndarray:
+        """The cosine of each of the given vectors with each example."""
+        known = term < len(self.row)
+        row, term, weight = row[known], term[known], weight[known]
+        held = self.row[term]
+        dense = np.zeros((rows, len(self.common)), dtype=np.float32)
+        dense[row[held >= 0], held[held >= 0]] = weight[held >= 0]
+        row, term, weight = row[held < 0], term[held < 0], weight[held < 0]
+        many = self.start[term + 1] - self.start[term]
+        at = np.repeat(self.start[term] - many.cumsum() + many, many) + np.arange(many.sum())
+        rare = np.bincount(np.repeat(row * len(self.ids), many) + self.place[at], np.repeat(weight, many) * self.weight[at],
+                           minlength=rows * len(self.ids))
+        return dense @ self.common + rare.reshape(rows, len(self.ids))
+
+    def best(self, scores: np.ndarray, without: int | None, many: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and similarities of the ``many`` most similar examples, ties to the first place; all above 0."""
+        scores = np.where(self.ids == without, 0, scores.round(6))
+        least = np.partition(scores, -many)[-many] if len(scores) > many else 0
+        found = np.flatnonzero((scores >= least) & (scores > 0))
+        found = found[np.argsort(-scores[found], kind="stable")][:many]
+        return found, scores[found]
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, without: int | None, many: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and similarities of the ``many`` most similar examples, ties to the first place; all above 0."""
-        own = [(w, *self.postings[t]) for t, w in zip(terms.tolist(), weights, strict=True) if t in self.postings]
-        most = np.zeros(self.blocks)
-        for w, _, _, block, largest in own:
-            most[block] += w * largest
-        places, scores, least = np.empty(0, dtype=np.int64), np.empty(0), 0.0
-        for block in np.argsort(-most, kind="stable"):
-            if most[block] <= 0 or most[block] < least - 1e-9:
-                break
-            score = np.zeros(BLOCK)
-            for w, place, weight, _, _ in own:
-                a, b = np.searchsorted(place, (block * BLOCK, (block + 1) * BLOCK))
-                score[place[a:b] - block * BLOCK] += w * weight[a:b]
-            found = np.flatnonzero(score)
-            found = found[self.ids[found + block * BLOCK] != without]
-            places, scores = np.append(places, found + block * BLOCK), np.append(scores, score[found])
-            best = np.lexsort((places, -scores.round(12)))[:many]
-            places, scores = places[best], scores[best]
-            least = scores[-1] if len(scores) == many else 0.0
-        return places, scores
+        """``best`` for a single vector."""
+        return self.best(self.similarities(np.zeros(len(terms), dtype=np.int64), terms, weights, 1)[0], without, many)
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic") -> DataFrame:
     """One row per document: doc_id, score (the probability of label 1), and the examples that speak for it.
 
     Learns from at most ``EXAMPLES`` labelled documents of each class for which ``learn`` (a condition on doc_id)
-    holds; terms are weighted by their frequency in all documents.  A document isn't its own neighbour.  Null and empty
-    texts, and texts without a telling term, get the score of no evidence.  Other columns are ignored.
+    holds.  A document isn't its own neighbour.  Null and empty texts get the score of no evidence.  Other columns are
+    ignored.
     """
     chosen = cut_lineage(examples(labels, label, learn, EXAMPLES))
-    known = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("example_id"))
-    counted = cut_lineage(count_terms(documents, telling_terms(known)))
-    rows = counted.count()
-    in_documents = {r["term"]: r["count"] for r in
-                    counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect()}
-    rarity = np.array([np.log((1 + rows) / (1 + in_documents.get(t, 0))) + 1 for t in range(TERMS)])
-
-    def vector(terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weight = (1 + np.log(counts)) * rarity[terms]
-        return weight / np.linalg.norm(weight)
-
-    held = counted.join(F.broadcast(chosen), F.col("doc_id") == F.col("example_id")).select(
-        "doc_id", "terms", "counts", "label", "weight").orderBy("doc_id", "terms", "counts").toPandas()
-    some = held[held["terms"].str.len() > 0]
-    index = Index(some["doc_id"].to_numpy(), [(np.asarray(t), vector(np.asarray(t), np.asarray(c)))
-                                              for t, c in zip(some["terms"], some["counts"], strict=True)],
-                  some["label"].to_numpy())
-
-    def votes(frame: pd.DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
-        vote, evidence = np.zeros(len(frame)), []
-        for i, (own, terms, counts) in enumerate(zip(frame["doc_id"], frame["terms"], frame["counts"], strict=True)):
-            places = np.empty(0, dtype=np.int64)
-            if len(terms):
-                terms, counts = np.asarray(terms), np.asarray(counts)
-                places, near = index.nearest(terms, vector(terms, counts), own, NEIGHBOURS)
+    held = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(
+        F.broadcast(chosen), F.col("doc_id") == F.col("example_id")).orderBy("doc_id", "text").select(
+        "doc_id", "text", "label", F.col("weight").cast("double").alias("weight")).toArrow().combine_chunks()
+    ids, texts, label_of, weight_of = (pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type) for c in held.columns)
+    classes = label_of.to_numpy().astype(np.int64)
+    weights = Weights(texts, classes)
+    row, term, weight = weights.vectors(texts)
+    ends = np.searchsorted(row, np.arange(len(texts) + 1))
+    index = Index(ids.to_numpy(), [(term[a:b], weight[a:b]) for a, b in zip(ends, ends[1:])], classes)
+
+    def votes(ids: pa.Array, texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+        vote, evidence = np.zeros(len(texts)), []
+        row, term, weight = weights.vectors(texts)
+        for first in range(0, len(texts), TOGETHER):
+            own = ids[first:first + TOGETHER].to_pylist()
+            a, b = np.searchsorted(row, (first, first + len(own)))
+            for i, scores in enumerate(index.similarities(row[a:b] - first, term[a:b], weight[a:b], len(own)), first):
+                places, near = index.best(scores, own[i - first], NEIGHBOURS)
                 vote[i] = (near * index.labels[places]).sum() / (near.sum() + DOUBT)
-            evidence.append(index.ids[places])
+                evidence.append(index.ids[places])
         return vote, evidence
 
-    calibrated = Calibration(votes(held)[0], held["label"].to_numpy(), held["weight"].to_numpy())
+    calibrated = Calibration(votes(ids, texts)[0], classes, weight_of.to_numpy())
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            vote, evidence = votes(frame)
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "score": calibrated(vote), "nearest_examples": evidence})
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, BLOCK_BYTES):
+            vote, evidence = votes(block["doc_id"], block["text"])
+            yield pa.record_batch([block["doc_id"], pa.array(calibrated(vote)), pa.array(evidence, pa.list_(pa.int64()))],
+                                  ["doc_id", "score", "nearest_examples"])
 
-    return counted.mapInPandas(score, "doc_id long, score double, nearest_examples array<long>")
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        score, "doc_id long, score double, nearest_examples array<long>")
 
 
 def remove_toxic(documents: DataFrame, labels: DataFrame, learn: Column, threshold: float = 0.3) -> DataFrame:
