@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -66,17 +65,19 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
-    """The documents that repeat a passage: doc_id, the text that is left, and the removed spans."""
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+    """All documents: doc_id, the text that is left, and the removed spans, an empty list where nothing was removed."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, BLOCK_BYTES):
             left = []
-            for text, spans in zip(frame["text"], frame["removed"], strict=True):
-                ends = [0, *(s["end"] for s in spans)]
-                starts = [*(s["start"] for s in spans), len(text)]
-                left.append("".join(text[a:b] for a, b in zip(ends, starts, strict=True)))
-            yield frame.assign(text=left)
+            for text, spans in zip(block["text"].to_pylist(), block["removed"].to_pylist(), strict=True):
+                if spans:
+                    ends = [0, *(s["end"] for s in spans)]
+                    starts = [*(s["start"] for s in spans), len(text)]
+                    text = "".join(text[a:b] for a, b in zip(ends, starts, strict=True))
+                left.append(text)
+            yield pa.record_batch([block["doc_id"], pa.array(left, pa.string()), block["removed"]], ["doc_id", "text", "removed"])
 
     spans = repeated_passages(documents).withColumnRenamed("doc_id", "_of")
-    return documents.join(spans, F.col("doc_id") == F.col("_of")).select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text", "removed").mapInPandas(
+    return documents.join(spans, F.col("doc_id") == F.col("_of"), "left").select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("removed", F.array()).alias("removed")).mapInArrow(
         cut, "doc_id long, text string, removed array<struct<start:int,end:int,kept_doc_id:long,kept_start:int>>")

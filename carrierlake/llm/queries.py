@@ -83,7 +83,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that repeat passages of others or of themselves: what is left of them, and what was removed."""
+    """All documents without the passages that they repeat of others or of themselves, and what was removed."""
     return passages.remove_repeated_passages(_read(spark, folder, "documents"))
 
 
