@@ -1,7 +1,8 @@
-"""Removal of passages that were seen before, by hashing units of text across all documents.
+"""Removal of passages that were seen before, by hashing runs of sentences across all documents.
 
-A unit is a run of whole sentences within one line, as short as it can be with ``MIN_WORDS`` words.  A copied passage
-falls into the same units wherever it stands, from its first longer sentence on.
+From every sentence on, and up to every sentence, the shortest run of whole sentences with ``MIN_WORDS`` words is
+hashed, over line ends too.  So a copied passage is found from its first sentence to its last, whatever stands around
+it and however short its sentences or lines are.  Shorter lines are compared as a whole.
 """
 
 from __future__ import annotations
@@ -18,31 +19,61 @@ from carrierlake.llm.words import blocks
 from carrierlake.session import cut_lineage
 
 MIN_WORDS = 8
+#: A line of fewer words counts only as part of a longer run.
+MIN_LINE_WORDS = 3
 BLOCK_BYTES = 8_000_000
+REMOVED = "array<struct<start:int,end:int,kept_doc_id:long,kept_start:int>>"
 SENTENCE = re.compile(r"[^\s.!?][^\n.!?]*[.!?]*")
 
 
 def units(text: str | None) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end and digest of each unit; case and the kind of white space don't count."""
-    words: list[str] = []
-    start = last = 0
-    for sentence in SENTENCE.finditer(text or ""):
-        if "\n" in text[last:sentence.start()]:
-            words = []
-        if not words:
-            start = sentence.start()
-        last = sentence.end()
-        words += sentence[0].lower().split()
-        if len(words) >= MIN_WORDS:
-            yield start, last, xxhash.xxh3_128_digest(" ".join(words))
-            words = []
+    """Start, end and digest of each run and short line; case and the kind of white space don't count."""
+    text = text or ""
+    places, sentences, lines, total = [], [], [], [0]
+    for sentence in SENTENCE.finditer(text):
+        if not places or "\n" in text[places[-1][1]:sentence.start()]:
+            lines.append(len(places))
+        places.append(sentence.span())
+        words = sentence[0].lower().split()
+        sentences.append(" ".join(words))
+        total.append(total[-1] + len(words))
+    runs, first, done = {}, 0, 0
+    for last in range(len(places)):
+        while total[last + 1] - total[first + 1] >= MIN_WORDS:
+            first += 1
+        if total[last + 1] - total[first] >= MIN_WORDS:
+            runs[first, last] = ""  # the shortest up to its last sentence
+            for start in range(done, first + 1):
+                runs[start, last] = ""  # the shortest from its first sentence on
+            done = max(done, first + 1)
+    for a, b in zip(lines, [*lines[1:], len(places)]):
+        if MIN_LINE_WORDS <= total[b] - total[a] < MIN_WORDS:
+            runs[a, b - 1] = "\n"
+    for (a, b), mark in runs.items():
+        yield places[a][0], places[b][1], xxhash.xxh3_128_digest(mark + " ".join(sentences[a:b + 1]))
+
+
+def joined(spans: list[dict]) -> list[dict]:
+    """The same places without overlaps: spans that go on in the same copy become one, others start where the last ends."""
+    out: list[dict] = []
+    for span in spans:
+        if out and span["start"] < out[-1]["end"]:
+            last = out[-1]
+            if span["end"] <= last["end"]:
+                continue
+            if (span["kept_doc_id"], span["kept_start"] - span["start"]) == (last["kept_doc_id"], last["kept_start"] - last["start"]):
+                last["end"] = span["end"]
+                continue
+            span = span | {"start": last["end"], "kept_start": span["kept_start"] + last["end"] - span["start"]}
+        out.append(span)
+    return out
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """doc_id and ``removed``: the spans seen before, each with the place where it is kept.
 
     The occurrence in the document with the smallest id, and there the first, stays.  Offsets count characters of the
-    original text.  Documents without an id or a text have no spans, and rows that share an id count as one document.
+    original text; where a span starts inside a run, ``kept_start`` takes the copies' white space to be equally long.  Documents without an id or a text have no spans, and rows that share an id count as one document.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, BLOCK_BYTES):
@@ -60,8 +91,13 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
                        .where("kept != last"))
     again = found.join(kept.select(F.col("digest").alias("_digest"), "kept"), F.col("digest") == F.col("_digest")).where(
         place != F.col("kept"))
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([batch["doc_id"], pa.array([joined(s) for s in batch["removed"].to_pylist()], batch["removed"].type)],
+                                  ["doc_id", "removed"])
+
     return again.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct(
-        "start", "end", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start")))).alias("removed"))
+        "start", "end", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start")))).alias("removed")).mapInArrow(join, f"doc_id long, removed {REMOVED}")
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -80,4 +116,4 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     spans = repeated_passages(documents).withColumnRenamed("doc_id", "_of")
     return documents.join(spans, F.col("doc_id") == F.col("_of"), "left").select(
         F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("removed", F.array()).alias("removed")).mapInArrow(
-        cut, "doc_id long, text string, removed array<struct<start:int,end:int,kept_doc_id:long,kept_start:int>>")
+        cut, f"doc_id long, text string, removed {REMOVED}")
