@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable
 from hashlib import blake2b
 from math import prod
+from pkgutil import get_data
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,23 +24,44 @@ CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àâèéêëîïôö
 CLASS_OF = {c: (alphabet, i) for alphabet in CLASSES for i, c in enumerate(alphabet)}
 HEX = "0123456789abcdef"
 
-#: Given names by script and gender; a surrogate comes from the same list.
-GIVEN_NAMES = [
-    "Alice Anna Barbara Carla Claire Elena Emma Eva Helen Julia Laura Linda Maria Mary Nina Paula Sarah Sofia".split(),
-    "Adam Alan Carlos Daniel David Eric Frank Henry Jack James John Lucas Marc Martin Michael Paul Peter Robert".split(),
-    "Анна Вера Елена Ирина Мария Нина Ольга Софья".split(),
-    "Алексей Борис Дмитрий Иван Михаил Павел Пётр Сергей".split(),
-]
-POOL_OF = {name: pool for pool in GIVEN_NAMES for name in pool}
-
-NAME = re.compile(r"\b([A-ZА-Я][a-zа-яё]+)\b(?=((?: [A-ZА-Я][a-zа-яё'-]+)?))")
-TITLED = re.compile(r"\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señora?)\.? ((?:[A-ZÀ-ÝА-Я][\w'-]+ )?[A-ZÀ-ÝА-Я][\w'-]+)")
+def given_names() -> dict[str, list[str]]:
+    """Lists of given names by language and gender; a name that several have is in the first."""
+    groups, seen = {}, set()
+    for line in (get_data(__package__, "given_names.txt") or b"").decode().splitlines():
+        if not line.startswith("#"):
+            group, names = line.split(":")
+            groups[group] = [n for n in dict.fromkeys(names.split()) if n not in seen]
+            seen.update(groups[group])
+    return groups
+
+
+#: A surrogate for a given name comes from the same list.
+GIVEN_NAMES = given_names()
+POOL_OF = {name: pool for pool in GIVEN_NAMES.values() for name in pool}
+#: Names that are words too; alone they are not taken for persons.
+WORDS = {name for group, pool in GIVEN_NAMES.items() if group.endswith("word") for name in pool}
+
+CAPITAL, SMALL = "A-ZÀ-ÖØ-ÞА-ЯЁ", "a-zß-öø-ÿа-яё"
+PART = rf"[{CAPITAL}][\w'’-]*[{SMALL}]"
+#: Up to two surnames, with an initial before and particles between.
+SURNAMES = rf"(?: [{CAPITAL}]\.)?(?: (?:(?:de|del|la|las|los|du|le|von|van|der|den|zu) ){{0,3}}{PART}){{0,2}}"
+NAME = re.compile(rf"\b([{CAPITAL}][{SMALL}]+)(?:-[{CAPITAL}][{SMALL}]+)?\b(?=({SURNAMES}))")
+TITLED = re.compile(rf"\b(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herrn?|Frau|Monsieur|Madame|Mademoiselle|Mme|Mlle|Señor(?:a|ita)?|Sra?|Don|Doña)\.? ({PART}{SURNAMES})")
+INTRODUCED = re.compile(
+    rf"\b(?i:my name is|name is|je m['’]appelle|mon nom est|ich hei(?:ß|ss)e|mein name ist|me llamo|mi nombre es|меня зовут"
+    rf"|(?:full |last |first )?name:|nom:|nombre:|имя:) ({PART}{SURNAMES})")
 EMAIL = re.compile(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+")
 SECRET = re.compile(r"(?i)\b(?:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?([^\s\"',;]{6,})")
 ACCESS_KEY = re.compile(r"\bA[KS]IA([0-9A-Z]{16})\b")
 ADDRESS = re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)")
 CARD = re.compile(r"(?<![\w.-])(?:\d[ -]?){12,18}\d(?![\w-])")
-PHONE = re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,4}){2,3}(?!\w)|\+\d{8,14}\b")
+#: International numbers of 8 to 15 digits; ten digits as in North America; an area code with 0; groups of digits; 9 to 11 digits.
+PHONE = re.compile(
+    r"(?<![\w.])(?:(?:\+|00(?=[ .-]?[1-9]))(?:[ ./()-]{0,2}\d){8,15}"
+    r"|(?:\+?\d{1,3}[ .-]?)?(?:\(\d{2,5}\)|\d{2,4})(?:[ .-]\d{2,4}){2,5}"
+    r"|(?:1[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+    r"|(?:\(0\d{1,4}\)|0\d{1,4})[ ./-]{0,3}\d{3,8}(?:[ .-]\d{2,5}){0,3}"
+    r"|\d{9,11})(?!\w)")
 
 
 def permute(digits: list[int], sizes: list[int], key: bytes) -> list[int]:
@@ -104,6 +126,8 @@ class Surrogates:
         return f"{self.same_shape(person, 'person')}@{self.same_shape(name, 'host')}.{end}"
 
     def given_name(self, name: str) -> str:
+        if "-" in name:
+            return "-".join(map(self.given_name, name.split("-")))
         pool = POOL_OF.get(name)
         if not pool:
             return self.same_shape(name, "given name", keeps=lambda n: n.capitalize() in POOL_OF)
@@ -113,7 +137,7 @@ class Surrogates:
         first, *rest = value.split(" ")
         if not rest and first not in POOL_OF:
             return self.same_shape(first, "surname")
-        return " ".join([self.given_name(first), *(self.same_shape(r, "surname") for r in rest)])
+        return " ".join([self.given_name(first), *(self.same_shape(r, "surname") if r[:1].isupper() else r for r in rest)])
 
 
 def luhn(number: str) -> bool:
@@ -129,9 +153,9 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     for kind, pattern, group, worth in (
             ("email", EMAIL, 0, "@" in text), ("secret", SECRET, 1, "=" in text or ":" in text),
             ("access_key", ACCESS_KEY, 1, "IA" in text), ("address", ADDRESS, 0, number), ("card", CARD, 0, number),
-            ("phone", PHONE, 0, number), ("person", TITLED, 1, True)):
+            ("phone", PHONE, 0, number), ("person", TITLED, 1, True), ("person", INTRODUCED, 1, True)):
         found += [(*m.span(group), kind) for m in pattern.finditer(text)] if worth else []
-    found += [(m.start(), m.end(2), "person") for m in NAME.finditer(text) if m[1] in POOL_OF]
+    found += [(m.start(), m.end(2), "person") for m in NAME.finditer(text) if m[1] in POOL_OF and (m[2] or m[1] not in WORDS)]
     taken, end = [], 0
     order = {span: i for i, span in enumerate(found)}
     for span in sorted(order, key=lambda s: (s[0], order[s])):
