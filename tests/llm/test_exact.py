@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from carrierlake.llm import backoff, components, decontamination, neighbours, packing, sharding, simhash
 from tests.llm.rows import DOCUMENTS, documents, odd_texts, text
 
@@ -169,6 +170,11 @@ def test_packed_sequences_give_back_the_tokenizers_ids(docs, empty, texts):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_the_pipelines_last_table_holds_the_tokens(spark):
+    rows = corpus_pipeline.packed(spark, documents(spark, ["One two three.", "Four."]), "").collect()
+    assert len(rows) == 2 and all(len(r["ids"]) == r["length"] > 1 for r in rows)
+
+
 def test_plans_place_every_piece_once():
     rng = random.Random(4)
     for _ in range(50):
