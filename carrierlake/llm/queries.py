@@ -14,6 +14,7 @@ from carrierlake.llm import (
     packing,
     passages,
     quality,
+    rules,
     sharding,
     simhash,
     surrogates,
@@ -102,3 +103,11 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability by a language model learnt from six sevenths of the documents."""
     scores = backoff.score_documents(_read(spark, folder, "documents"), fold(7) != 2)
     return scores.select("doc_id", (fold(7) == 2).alias("held_out"), *scores.columns[1:])
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measurements and failed rules, and whether it stays by the full set of rules."""
+    ledger = rules.rule_ledger(_read(spark, folder, "documents"))
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         (~rules.passes(rules.BASE)).alias("base_failed"), rules.passes(rules.FULL).alias("kept"),
+                         "n_lines", "n_letter_words", "n_capital_words", "failed")
