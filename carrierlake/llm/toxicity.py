@@ -2,12 +2,16 @@
 
 All words of a text are terms, and so are the first characters of each, so that inflected forms count together too.  A
 term weighs more the surer labelled texts show it to be commoner in toxic text, but none weighs nothing: every document
-with a word is compared with all examples of both classes.  The examples are held in an inverted index, whose
-commonest terms are rows of a matrix.
+with a word has neighbours among all examples of both classes.
+
+The examples are held in an inverted index in blocks of similar ones.  For every common term a block knows the largest
+weight that it has there, which bounds how similar any example of the block can be.  Blocks that can't hold one of the
+nearest examples any more are skipped.  The index is built, and its votes calibrated, in a task of its own.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,15 +24,15 @@ from carrierlake.llm.labelled import Calibration, examples
 from carrierlake.llm.words import blocks, number_words, split_words
 from carrierlake.session import cut_lineage
 
-#: Labelled documents of each class to learn from.
-EXAMPLES = 3000
+#: Labelled documents of each class to learn from, and the longest text in bytes that may be one of them.
+EXAMPLES, EXAMPLE_BYTES = 3000, 50_000
 #: So many first characters of a word are a term of their own.
 START_CHARS = 5
 #: A term's weight is its log lift in toxic text, less so many standard errors, and at least ``LEAST``.
 ERRORS, LEAST = 2.5, 0.1
 NEIGHBOURS = 15
-#: Terms held as rows of a matrix, and documents compared at a time.
-COMMON, TOGETHER = 1024, 256
+#: Terms with block maxima, examples in a block, and documents compared at a time.
+COMMON, BLOCK, TOGETHER = 1024, 128, 256
 #: A similarity's worth of doubt: neighbours that are hardly similar count little.
 DOUBT = 0.1
 BLOCK_BYTES = 4_000_000
@@ -52,11 +56,15 @@ def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Ar
 
 
 class Weights:
-    """The weight of every term, learnt from labelled texts; terms that none of them has share one weight."""
+    """The weight of every term, learnt from labelled texts; terms that none of them has share the last weight."""
+
+    def __init__(self, terms: pa.Array, weight: np.ndarray):
+        self.terms, self.weight = terms, weight
 
-    def __init__(self, texts: pa.Array, labels: np.ndarray):
-        row, term, before, self.terms = terms_of(texts)
-        size = len(self.terms)
+    @classmethod
+    def learn(cls, texts: pa.Array, labels: np.ndarray) -> Weights:
+        row, term, before, terms = terms_of(texts)
+        size = len(terms)
         # A term counts once for each different term before it, so that a passage copied into many examples counts once.
         seen = np.unique((labels[row] * size + term) * (size + 1) + before + 1) // (size + 1)
         other, toxic = np.bincount(seen, minlength=2 * size).reshape(2, size)
@@ -64,7 +72,7 @@ class Weights:
         error = np.sqrt(1 / (toxic + 1) + 1 / (other + 1))
         held = np.bincount(np.unique(row * size + term) % max(size, 1), minlength=size)
         rarity = np.log((1 + len(texts)) / (1 + np.append(held, 0))) + 1
-        self.weight = rarity * np.append(np.maximum(lift - ERRORS * error, 0) + LEAST, LEAST)
+        return cls(terms, rarity * np.append(np.maximum(lift - ERRORS * error, 0) + LEAST, LEAST))
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, term and weight of each entry of the texts' vectors of length 1; unknown terms only add to the length."""
@@ -79,95 +87,166 @@ class Weights:
         return row[known], term[known], weight[known]
 
 
+def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """All places of runs that begin at ``start`` and have ``count`` places."""
+    return np.repeat(start - count.cumsum() + count, count) + np.arange(count.sum())
+
+
 class Index:
-    """Inverted index of vectors of length 1."""
-
-    def __init__(self, ids: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray):
-        self.ids, self.labels = ids, labels
-        place = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
-        term = np.concatenate([np.empty(0, dtype=np.int64), *(t for t, _ in vectors)])
-        order = np.argsort(term, kind="stable")
-        self.place = place[order].astype(np.int32)
-        self.weight = np.concatenate([np.empty(0), *(w for _, w in vectors)])[order]
-        often = np.bincount(term)
-        self.start = np.append(0, often.cumsum())
+    """Inverted index of labelled vectors of length 1, in blocks that know their largest weight of each common term."""
+
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, row: np.ndarray, weight: np.ndarray, start: np.ndarray):
+        """``row`` and ``weight`` are the entries by term; those of term t begin at ``start[t]``."""
+        self.ids, self.labels, self.row, self.weight, self.start = ids, labels, row, weight, start
+        self.by_id = np.argsort(ids, kind="stable")
+        self.blocks = max(-(-len(ids) // BLOCK), 1)
+        often = np.diff(start)
         common = np.argsort(-often, kind="stable")[:COMMON]
-        self.row = np.full(len(often), -1)
-        self.row[common] = np.arange(len(common))
-        self.common = np.zeros((len(common), len(vectors)), dtype=np.float32)
-        held = self.row[term[order]]
-        self.common[held[held >= 0], self.place[held >= 0]] = self.weight[held >= 0]
-
-    def similarities(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, rows: int) -> np.ndarray:
-        """The cosine of each of the given vectors with each example."""
-        known = term < len(self.row)
-        row, term, weight = row[known], term[known], weight[known]
-        held = self.row[term]
-        dense = np.zeros((rows, len(self.common)), dtype=np.float32)
+        self.held = np.full(len(often), -1)
+        self.held[common] = np.arange(len(common))
+        at = _ranges(start[common], often[common])
+        self.common = np.zeros((len(common), self.blocks * BLOCK), dtype=np.float32)
+        self.common[np.repeat(np.arange(len(common)), often[common]), row[at]] = weight[at]
+        self.most = self.common.reshape(len(common), self.blocks, BLOCK).max(2)
+
+    @classmethod
+    def build(cls, ids: np.ndarray, labels: np.ndarray, row: np.ndarray, term: np.ndarray, weight: np.ndarray) -> Index:
+        """Examples of one label whose texts share their commonest term, and so mostly the language, get into the same blocks."""
+        often, kind = np.bincount(term), np.full(len(ids), -1)
+        order = np.lexsort((often[term], row))
+        kind[row[order]] = term[order]
+        place = np.lexsort((ids, kind, labels))
+        by_term = np.argsort(term, kind="stable")
+        return cls(ids[place], labels[place], np.argsort(place)[row[by_term]].astype(np.int32), weight[by_term].astype(np.float32),
+                   np.append(0, often.cumsum()))
+
+    def nearest(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, own: np.ndarray, many: int) -> tuple[np.ndarray, ...]:
+        """The ``many`` most similar examples of each vector: vector, example's place, similarity (above 0), nearest first.
+
+        ``own`` has for each vector the id of the example that doesn't count for it.  Ties go to the smaller id.  The
+        last result is the share of blocks that were compared.
+        """
+        size = len(own)
+        held = self.held[term]
+        dense = np.zeros((size, len(self.common)), dtype=np.float32)
         dense[row[held >= 0], held[held >= 0]] = weight[held >= 0]
         row, term, weight = row[held < 0], term[held < 0], weight[held < 0]
-        many = self.start[term + 1] - self.start[term]
-        at = np.repeat(self.start[term] - many.cumsum() + many, many) + np.arange(many.sum())
-        rare = np.bincount(np.repeat(row * len(self.ids), many) + self.place[at], np.repeat(weight, many) * self.weight[at],
-                           minlength=rows * len(self.ids))
-        return dense @ self.common + rare.reshape(rows, len(self.ids))
+        count = self.start[term + 1] - self.start[term]
+        at = _ranges(self.start[term], count)
+        scores = np.bincount(np.repeat(row * self.blocks * BLOCK, count) + self.row[at], np.repeat(weight, count) * self.weight[at],
+                             minlength=size * self.blocks * BLOCK).astype(np.float32).reshape(size, self.blocks, BLOCK)
+        bound = dense @ self.most + scores.max(2) + 1e-5
+        flat, done = scores.reshape(size, -1), np.zeros(bound.shape, dtype=bool)
+        same = self.by_id[np.searchsorted(self.ids, own, sorter=self.by_id).clip(max=len(self.ids) - 1)] if len(self.ids) else own[:0]
+        excluded = np.flatnonzero(self.ids[same] == own[:len(same)])
+
+        def compare(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Compare the wanted blocks; returns all similarities known by now and each vector's least that still counts."""
+            for block in np.flatnonzero(wanted.any(0)):
+                rows = np.flatnonzero(wanted[:, block])
+                scores[rows, block] += dense[rows] @ self.common[:, block * BLOCK:(block + 1) * BLOCK]
+            done[wanted] = True
+            flat[excluded, same[excluded]] = 0
+            known = np.where(done[:, :, None], scores, 0).reshape(size, -1).round(6)
+            return known, np.partition(known, -many, 1)[:, -many:].min(1)
+
+        promising = np.partition(bound, -min(2, self.blocks), 1)[:, [-min(2, self.blocks)]]
+        _, least = compare(bound >= promising)
+        known, least = compare((bound >= least[:, None]) & ~done)
+        vector, place = np.nonzero((known >= least[:, None]) & (known > 0))
+        near = known[vector, place]
+        order = np.lexsort((self.ids[place], -near, vector))
+        vector, place, near = vector[order], place[order], near[order]
+        first = np.arange(len(vector)) - np.searchsorted(vector, vector) < many
+        return vector[first], place[first], near[first], done.mean()
+
+
+def votes(weights: Weights, index: Index, ids: pa.Array, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each text's vote by its neighbours, weighted by similarity, and the neighbours' ids."""
+    ids = pc.fill_null(ids, -1).to_numpy(zero_copy_only=False)
+    row, term, weight = weights.vectors(texts)
+    found = []
+    for first in range(0, len(ids), TOGETHER):
+        a, b = np.searchsorted(row, (first, first + TOGETHER))
+        vector, place, near, _ = index.nearest(row[a:b] - first, term[a:b], weight[a:b], ids[first:first + TOGETHER], NEIGHBOURS)
+        found.append((vector + first, place, near))
+    vector, place, near = (np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.empty(0, dtype=np.int64),) * 3
+    toxic, all_of_them = (np.bincount(vector, w, len(ids)) for w in (near * index.labels[place], near))
+    ends = np.searchsorted(vector, np.arange(len(ids) + 1)).astype(np.int32)
+    return toxic / (all_of_them + DOUBT), pa.ListArray.from_arrays(pa.array(ends), pa.array(index.ids[place].astype(np.int64)))
+
+
+def fit(examples: pa.Table) -> bytes:
+    """The weights, the index and the calibration learnt from id, text, label and weight of examples, as plain arrays."""
+    examples = examples.sort_by("example_id").combine_chunks()
+    ids, texts, labels, stands_for = (pa.concat_arrays(examples[c].chunks) if len(examples) else pa.array([], examples[c].type)
+                                      for c in ("example_id", "text", "label", "weight"))
+    classes = labels.to_numpy().astype(np.int64)
+    weights = Weights.learn(texts, classes)
+    index = Index.build(ids.to_numpy(), classes, *weights.vectors(texts))
+    calibrated = Calibration(votes(weights, index, ids, texts)[0], classes, stands_for.to_numpy())
+    return pickle.dumps((weights.terms, weights.weight, (index.ids, index.labels, index.row, index.weight, index.start), vars(calibrated)))
+
+
+def learn_toxicity(documents: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic") -> bytes:
+    """The model for ``score_toxicity``, fitted in one task to a bounded sample.
+
+    At most ``EXAMPLES`` labelled documents of each class count for which ``learn`` (a condition on doc_id) holds; those
+    with a text of more than ``EXAMPLE_BYTES`` are left out.  Of rows that share an id the smallest text counts.
+    """
+    chosen = cut_lineage(examples(labels, label, learn, EXAMPLES))
+    held = documents.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= EXAMPLE_BYTES).join(
+        F.broadcast(chosen), F.col("doc_id") == F.col("example_id")).groupBy(chosen["example_id"]).agg(
+        F.min(documents["text"]).alias("text"), F.first(chosen["label"]).alias("label"),
+        F.first(chosen["weight"]).cast("double").alias("weight"))
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if held:
+            yield pa.record_batch([pa.array([fit(pa.Table.from_batches(held))], pa.binary())], ["model"])
 
-    def best(self, scores: np.ndarray, without: int | None, many: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and similarities of the ``many`` most similar examples, ties to the first place; all above 0."""
-        scores = np.where(self.ids == without, 0, scores.round(6))
-        least = np.partition(scores, -many)[-many] if len(scores) > many else 0
-        found = np.flatnonzero((scores >= least) & (scores > 0))
-        found = found[np.argsort(-scores[found], kind="stable")][:many]
-        return found, scores[found]
+    model = held.repartition(1).mapInArrow(fitted, "model binary").first()
+    return bytes(model[0]) if model else fit(pa.table({"example_id": pa.array([], pa.int64()), "text": pa.array([], pa.string()),
+                                                       "label": pa.array([], pa.int32()), "weight": pa.array([], pa.float64())}))
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, without: int | None, many: int) -> tuple[np.ndarray, np.ndarray]:
-        """``best`` for a single vector."""
-        return self.best(self.similarities(np.zeros(len(terms), dtype=np.int64), terms, weights, 1)[0], without, many)
+
+def _scorer(model: bytes):
+    """A function from ids and texts to scores and nearest examples."""
+    terms, weight, index, curve = pickle.loads(model)
+    weights, index, calibrated = Weights(terms, weight), Index(*index), Calibration.__new__(Calibration)
+    vars(calibrated).update(curve)
+
+    def score(ids: pa.Array, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        vote, evidence = votes(weights, index, ids, texts)
+        return calibrated(vote), evidence
+    return score
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic") -> DataFrame:
     """One row per document: doc_id, score (the probability of label 1), and the examples that speak for it.
 
-    Learns from at most ``EXAMPLES`` labelled documents of each class for which ``learn`` (a condition on doc_id)
-    holds.  A document isn't its own neighbour.  Null and empty texts get the score of no evidence.  Other columns are
-    ignored.
+    A document isn't its own neighbour.  Null and empty texts get the score of no evidence.  Rows that share an id are
+    scored one by one, and other columns are ignored.
     """
-    chosen = cut_lineage(examples(labels, label, learn, EXAMPLES))
-    held = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(
-        F.broadcast(chosen), F.col("doc_id") == F.col("example_id")).orderBy("doc_id", "text").select(
-        "doc_id", "text", "label", F.col("weight").cast("double").alias("weight")).toArrow().combine_chunks()
-    ids, texts, label_of, weight_of = (pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type) for c in held.columns)
-    classes = label_of.to_numpy().astype(np.int64)
-    weights = Weights(texts, classes)
-    row, term, weight = weights.vectors(texts)
-    ends = np.searchsorted(row, np.arange(len(texts) + 1))
-    index = Index(ids.to_numpy(), [(term[a:b], weight[a:b]) for a, b in zip(ends, ends[1:])], classes)
-
-    def votes(ids: pa.Array, texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
-        vote, evidence = np.zeros(len(texts)), []
-        row, term, weight = weights.vectors(texts)
-        for first in range(0, len(texts), TOGETHER):
-            own = ids[first:first + TOGETHER].to_pylist()
-            a, b = np.searchsorted(row, (first, first + len(own)))
-            for i, scores in enumerate(index.similarities(row[a:b] - first, term[a:b], weight[a:b], len(own)), first):
-                places, near = index.best(scores, own[i - first], NEIGHBOURS)
-                vote[i] = (near * index.labels[places]).sum() / (near.sum() + DOUBT)
-                evidence.append(index.ids[places])
-        return vote, evidence
-
-    calibrated = Calibration(votes(ids, texts)[0], classes, weight_of.to_numpy())
+    model = learn_toxicity(documents, labels, learn, label)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = _scorer(model)
         for block in blocks(batches, BLOCK_BYTES):
-            vote, evidence = votes(block["doc_id"], block["text"])
-            yield pa.record_batch([block["doc_id"], pa.array(calibrated(vote)), pa.array(evidence, pa.list_(pa.int64()))],
-                                  ["doc_id", "score", "nearest_examples"])
+            scores, evidence = scorer(block["doc_id"], block["text"])
+            yield pa.record_batch([block["doc_id"], pa.array(scores), evidence], ["doc_id", "score", "nearest_examples"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         score, "doc_id long, score double, nearest_examples array<long>")
 
 
 def remove_toxic(documents: DataFrame, labels: DataFrame, learn: Column, threshold: float = 0.3) -> DataFrame:
-    """The documents with a score below ``threshold``, unchanged; documents without an id stay."""
-    bad = score_toxicity(documents, labels, learn).where(F.col("score") >= threshold).select(F.col("doc_id").alias("_bad_id"))
-    return documents.join(bad, documents["doc_id"] == F.col("_bad_id"), "left_anti")
+    """The documents with a score below ``threshold``, unchanged; each row is judged by its own text, whatever its id."""
+    model = learn_toxicity(documents, labels, learn)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = _scorer(model)
+        for block in blocks(batches, BLOCK_BYTES):
+            yield block.filter(pa.array(scorer(pc.cast(block["doc_id"], pa.int64()), block["text"])[0] < threshold))
+
+    return documents.mapInArrow(keep, documents.schema)
