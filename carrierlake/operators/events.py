@@ -109,18 +109,39 @@ def _signup_round(state: DataFrame) -> DataFrame:
     return j.select("event_id", "customer_id", "email_norm", st.alias("st"))
 
 
+def counted_usage(usage: DataFrame) -> DataFrame:
+    """Of each customer and month the live row that counts, the one with the largest id (rows still without an id count last)."""
+    return usage.where(is_live("_cdc_op")).groupBy(
+        "customer_id", F.date_from_unix_date(F.col("billing_month").cast("int")).alias("billing_month")).agg(
+        F.max_by(F.struct("data_used_gb", "call_minutes_used", "sms_sent", "intl_calls_min", "roaming_days"),
+                 F.coalesce("usage_id", F.lit(-1))).alias("s"),
+        F.max(F.lit(True)).alias("_present"))
+
+
+def close_outcomes(judged: DataFrame, tickets: DataFrame) -> DataFrame:
+    """The outcomes of ``judged`` events: a close applies if its ticket was there before it (``since``)."""
+    named = tickets.select(F.col("ticket_id").alias("_tid"), "since")
+    decided = F.when(F.col("since") < F.col("event_id"), "applied").otherwise("ignored")
+    open_ones = judged.where(F.col("outcome").isNull()).join(named, F.col("ticket_id") == F.col("_tid"), "left")
+    columns = ["event_id", "event_type", "customer_id"]
+    return judged.where(F.col("outcome").isNotNull()).select(*columns, "outcome", "reason").unionByName(
+        open_ones.select(*columns, decided.alias("outcome"), "reason"))
+
+
 class EventApplication:
     """All effects of one set of business events on a set of operational tables.
 
     ``tables`` maps table names to raw DataFrames.  Each property is a lazy
     DataFrame; the sign-up decisions and the prepared events with their
     known-customer flags are materialised once (in the shared checkpoint
-    folder) and reused.
+    folder) and reused.  ``signups`` are their decisions, if known.
     """
 
-    def __init__(self, events: DataFrame, tables: dict[str, DataFrame]):
+    def __init__(self, events: DataFrame, tables: dict[str, DataFrame], signups: DataFrame | None = None):
         self.raw_events = events
         self.tables = tables
+        if signups is not None:
+            self.signups = signups
 
     @cached_property
     def signups(self) -> DataFrame:
@@ -170,30 +191,25 @@ class EventApplication:
                 .when(t.isin(*CUSTOMER_EVENT_TYPES) & ~F.col("known"), F.lit("unknown_customer"))
                 .when(overflow, F.lit("overflow")))
 
+    def judged(self) -> DataFrame:
+        """Per distinct event: type, payload customer, outcome and reason.
+
+        A close's outcome depends on the ticket that it names, so it has a ``ticket_id`` instead.
+        """
+        e = self.events.withColumn("reason", self.reject_reason())
+        decided = self.signups.select("event_id", (F.col("customer_inserted") | F.col("subscription_inserted")).alias("_inserted"))
+        close = (F.col("event_type") == "support_close") & F.col("reason").isNull()
+        ignored = (F.col("event_type") == "new_customer") & ~F.coalesce("_inserted", F.lit(False))
+        outcome = (F.when(F.col("reason").isNotNull(), "rejected").when(close, F.lit(None)).when(ignored, "ignored")
+                   .otherwise("applied"))
+        return e.join(decided, "event_id", "left").select(
+            "event_id", "event_type", "customer_id", outcome.alias("outcome"), "reason",
+            F.when(close, F.col("support_close.ticket_id")).alias("ticket_id"))
+
     @cached_property
     def outcomes(self) -> DataFrame:
         """Per distinct event: type, payload customer and outcome (applied, ignored, rejected)."""
-        e = self.events.withColumn("reason", self.reject_reason())
-        tickets = self.live_tickets().select(F.col("ticket_id").alias("_tid"), "since")
-        closes = (e.where((F.col("event_type") == "support_close") & F.col("reason").isNull())
-                  .join(tickets, F.col("support_close.ticket_id") == F.col("_tid"), "left")
-                  .select("event_id", "event_type", "customer_id", "reason",
-                          F.when(~F.coalesce(F.col("since") < F.col("event_id"), F.lit(False)), F.lit("ignored"))
-                          .alias("note")))
-        signups = (e.where((F.col("event_type") == "new_customer") & F.col("reason").isNull())
-                   .join(self.signups.select("event_id", "customer_inserted", "subscription_inserted"),
-                         "event_id", "left")
-                   .select("event_id", "event_type", "customer_id", "reason",
-                           F.when(~F.coalesce("customer_inserted", F.lit(False))
-                                  & ~F.coalesce("subscription_inserted", F.lit(False)),
-                                  F.lit("ignored")).alias("note")))
-        rest = (e.where(F.col("reason").isNotNull()
-                        | ~F.coalesce(F.col("event_type").isin("support_close", "new_customer"), F.lit(False)))
-                .select("event_id", "event_type", "customer_id", "reason", F.lit(None).cast("string").alias("note")))
-        allrows = rest.unionByName(closes).unionByName(signups)
-        outcome = F.when(F.col("reason").isNotNull(), F.lit("rejected")) \
-            .when(F.col("note").isNotNull(), F.col("note")).otherwise(F.lit("applied"))
-        return allrows.select("event_id", "event_type", "customer_id", outcome.alias("outcome"), "reason")
+        return close_outcomes(self.judged(), self.live_tickets())
 
     def rejects(self) -> DataFrame:
         e = self.events.withColumn("reason", self.reject_reason()).where(F.col("reason").isNotNull())
@@ -242,12 +258,7 @@ class EventApplication:
 
     def usage_totals(self) -> DataFrame:
         """Monthly usage after the events: start rows plus increments, missing months created."""
-        usage = self.tables["usage_records"].where(is_live("_cdc_op"))
-        start = usage.groupBy("customer_id", F.date_from_unix_date(F.col("billing_month").cast("int"))
-                              .alias("billing_month")).agg(
-            F.max_by(F.struct("data_used_gb", "call_minutes_used", "sms_sent", "intl_calls_min", "roaming_days"),
-                     F.col("usage_id")).alias("s"),
-            F.max(F.lit(True)).alias("_present"))
+        start = counted_usage(self.tables["usage_records"])
         j = start.join(self.usage_increments(), ["customer_id", "billing_month"], "full_outer")
 
         def total(start_col: str, inc: str, dtype: str) -> Column:
@@ -284,13 +295,15 @@ class EventApplication:
 
     def new_invoices(self) -> DataFrame:
         """One appended invoice per applied billing event, ids after the largest in use."""
-        start = max_id(self.tables["billing_records"], "bill_id")
-        ev = self._billing_events().select(
+        return assign_sequential_ids(self.invoices_without_ids(), "source_event_id",
+                                     max_id(self.tables["billing_records"], "bill_id"), "bill_id")
+
+    def invoices_without_ids(self) -> DataFrame:
+        return self._billing_events().select(
             F.col("event_id").alias("source_event_id"), "ts", "customer_id", "billing_month", "base_charge",
             F.coalesce("overage_charge", F.lit(Decimal("0.00")).cast("decimal(10,2)")).alias("overage_charge"),
             F.coalesce("discount_amount", F.lit(Decimal("0.00")).cast("decimal(10,2)")).alias("discount_amount"),
             "total_amount", "payment_status", "payment_date")
-        return assign_sequential_ids(ev, "source_event_id", start, "bill_id")
 
     def billing_appended(self) -> DataFrame:
         cols = ["bill_id", "source_event_id", "customer_id", "billing_month", "base_charge", "overage_charge",
@@ -317,14 +330,16 @@ class EventApplication:
     @cached_property
     def opened_tickets(self) -> DataFrame:
         """One ticket per applied opening event, with the event's time; ids after the largest in use."""
-        o = self._applied("support_open").select(
+        return assign_sequential_ids(self.tickets_without_ids(), "source_event_id",
+                                     max_id(self.tables["support_tickets"], "ticket_id"), "ticket_id")
+
+    def tickets_without_ids(self) -> DataFrame:
+        return self._applied("support_open").select(
             F.col("event_id").alias("source_event_id"), "ts", "customer_id", utc_date("ts").alias("ticket_date"),
             F.col("support_open.category").alias("category"),
             F.coalesce(F.col("support_open.priority"), F.lit(DEFAULT_TICKET_PRIORITY)).alias("priority"),
             F.lit(OPEN_STATUS).alias("status"),
             F.lit(None).cast("int").alias("resolution_days"), F.lit(None).cast("int").alias("satisfaction_score"))
-        return assign_sequential_ids(o, "source_event_id", max_id(self.tables["support_tickets"], "ticket_id"),
-                                     "ticket_id")
 
     def new_tickets(self) -> DataFrame:
         return self.opened_tickets.select("ticket_id", "source_event_id", "customer_id", "ticket_date", "category",
