@@ -50,12 +50,16 @@ def _by_type(column_of: dict[str, Column], default: Column | None = None) -> Col
     return expr.otherwise(default if default is not None else F.lit(None))
 
 
+def customer_of() -> Column:
+    """The customer that an event's payload names, if its kind has one."""
+    return _by_type({t: F.col(f"{t}.customer_id") for t in EVENT_TYPES if t != "support_close"})
+
+
 def prepare_events(events: DataFrame) -> DataFrame:
     """Distinct events with ``has_payload`` and the payload's ``customer_id``."""
     e = events.dropDuplicates(["event_id"])
     has_payload = _by_type({t: F.col(t).isNotNull() for t in EVENT_TYPES}, F.lit(False))
-    customer = _by_type({t: F.col(f"{t}.customer_id") for t in EVENT_TYPES if t != "support_close"})
-    return e.withColumn("has_payload", has_payload).withColumn("customer_id", customer)
+    return e.withColumn("has_payload", has_payload).withColumn("customer_id", customer_of())
 
 
 def resolve_signups(events: DataFrame, customers: DataFrame, checkpoint_rounds: bool = True) -> DataFrame:
@@ -118,6 +122,13 @@ def counted_usage(usage: DataFrame) -> DataFrame:
         F.max(F.lit(True)).alias("_present"))
 
 
+def monthly_usage(usage: DataFrame) -> DataFrame:
+    """The monthly totals that a usage table holds."""
+    counters = ("call_minutes_used", "sms_sent", "intl_calls_min", "roaming_days")
+    return counted_usage(usage).select("customer_id", "billing_month", F.col("s.data_used_gb").cast("decimal(12,2)").alias("data_used_gb"),
+                                       *(F.col(f"s.{c}").cast("bigint").alias(c) for c in counters))
+
+
 def close_outcomes(judged: DataFrame, tickets: DataFrame) -> DataFrame:
     """The outcomes of ``judged`` events: a close applies if its ticket was there before it (``since``)."""
     named = tickets.select(F.col("ticket_id").alias("_tid"), "since")

@@ -415,7 +415,7 @@ def stream_enriched_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_event_stream(spark: SparkSession, folder: str, events_path: str | None = None,
                      max_files_per_trigger: int | None = None, root: str | None = None):
-    """Runs event application as a stream to completion, on from the progress in ``root``; returns the versioned state."""
+    """Runs event application as a stream to completion, on from the progress in ``root``; returns its sink."""
     from carrierlake.session import scratch_path
     from carrierlake.sources.tables import table_path
     from carrierlake.streaming.events import start_event_stream
@@ -425,12 +425,12 @@ def run_event_stream(spark: SparkSession, folder: str, events_path: str | None =
                                      {n: t.raw(n) for n in EVENT_TABLES}, f"{root}/state", f"{root}/checkpoint",
                                      max_files_per_trigger)
     query.awaitTermination()
-    return sink.state
+    return sink
 
 
 def stream_event_counts(spark: SparkSession, folder: str) -> DataFrame:
-    from carrierlake.streaming.events import event_counts
-    return event_counts(run_event_stream(spark, folder).read("event_outcomes"))
+    """Runs event application as a stream and counts the events by kind."""
+    return run_event_stream(spark, folder).counts()
 
 
 def mart_refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -472,7 +472,7 @@ def live_churn_marts(spark: SparkSession, folder: str) -> DataFrame:
     database = "live_churn_marts"
 
     def rebuild() -> None:
-        refresh_marts(spark, FrameSource(spark, start | sink.state.current()), f"{root}/marts", database)
+        refresh_marts(spark, FrameSource(spark, start | sink.current()), f"{root}/marts", database)
     clock = start_clock(spark, rebuild, f"{root}/clock")
     try:
         query.awaitTermination()
@@ -484,29 +484,35 @@ def live_churn_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cdc_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Syncs the change log as a stream, one file a batch, then starts it again from its stored progress.
+    """Syncs the change log as a stream of several batches that is stopped on the way and started again.
 
-    The second start finds every batch committed, so the tables stay those of one run.
+    The second start takes up the stored progress, so the tables are those of one run.
     """
     from carrierlake.plans.sync import table_summary
     from carrierlake.session import scratch_path
-    from carrierlake.sources.tables import table_path
     from carrierlake.streaming.cdc import start_cdc_stream
-    root = scratch_path(spark, "cdc-stream")
-    for _ in range(2):
-        query, sink = start_cdc_stream(spark, table_path(folder, "change_log"), _start_tables(TableSource(spark, folder)),
-                                       f"{root}/state", f"{root}/checkpoint", max_files_per_trigger=1)
-        query.awaitTermination()
+    from carrierlake.streaming.resume import run_with_a_stop, write_in_batches
+    t, root = TableSource(spark, folder), scratch_path(spark, "cdc-stream")
+    log = write_in_batches(t.change_log(), "timestamp", f"{root}/log")
+    sink = run_with_a_stop(lambda to_the_end: start_cdc_stream(
+        spark, log, _start_tables(t), f"{root}/state", f"{root}/checkpoint", max_files_per_trigger=1, available_now=to_the_end))
     return table_summary(sink.current())
 
 
 def event_replay_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Applies the events as a stream, one file a batch, starting it twice from its progress; returns the usage totals."""
+    """Applies the events as a stream of several batches that is stopped on the way and started again.
+
+    Returns the monthly usage that the updated table holds.
+    """
+    from carrierlake.operators.events import monthly_usage
     from carrierlake.session import scratch_path
-    root = scratch_path(spark, "event-stream")
-    for _ in range(2):
-        state = run_event_stream(spark, folder, max_files_per_trigger=1, root=root)
-    return state.read("usage_totals")
+    from carrierlake.streaming.events import start_event_stream
+    from carrierlake.streaming.resume import run_with_a_stop, write_in_batches
+    t, root = TableSource(spark, folder), scratch_path(spark, "event-stream")
+    events = write_in_batches(t.business_events(), "ingested_at", f"{root}/events")
+    sink = run_with_a_stop(lambda to_the_end: start_event_stream(
+        spark, events, {n: t.raw(n) for n in EVENT_TABLES}, f"{root}/state", f"{root}/checkpoint", 1, to_the_end))
+    return monthly_usage(sink.current()["usage_records"])
 
 
 # Jobs that write tables -----------------------------------------------------------

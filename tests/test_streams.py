@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from carrierlake import queries as q
+from carrierlake.operators.events import monthly_usage
 from carrierlake.plans.marts import customer_risk_and_revenue
 from carrierlake.plans.models import Models
 from carrierlake.plans.refresh import publish_mart
@@ -18,7 +19,7 @@ from carrierlake.sources.tables import FrameSource, TableSource
 from carrierlake.specs import TABLE_NAMES
 from carrierlake.streaming.aggregates import start_usage_totals
 from carrierlake.streaming.cdc import start_cdc_stream, start_clock
-from carrierlake.streaming.events import start_event_stream
+from carrierlake.streaming.events import EventLogApply, event_counts, start_event_stream
 from carrierlake.streaming.versioned import VersionedTables
 
 
@@ -57,24 +58,26 @@ def test_event_stream_equals_batch_after_a_failure_inside_a_batch(spark, monkeyp
     _split(t.business_events(), ["ingested_at", "event_id"], 3, f"{root}/events")
     commit = VersionedTables.commit
 
-    def fail_once(self, batch_id, versions):
-        if batch_id == 1:
+    def fail_once(self, now):
+        if now.batch_id == 1:
             raise RuntimeError("the tables are written but not committed")
-        commit(self, batch_id, versions)
+        commit(self, now)
 
     def run():
         query, sink = start_event_stream(spark, f"{root}/events", {n: t.raw(n) for n in q.EVENT_TABLES},
                                          f"{root}/state", f"{root}/checkpoint", max_files_per_trigger=1)
         query.awaitTermination()
-        return sink.state
+        return sink
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(VersionedTables, "commit", fail_once)
         run()
-    state = run()
-    assert _rows(state.read("usage_totals")) == _rows(q.usage_accumulate(spark, folder))
+    sink = run()
+    found = sink.current()
+    assert _rows(monthly_usage(found["usage_records"])) == _rows(q.usage_accumulate(spark, folder))
+    assert _rows(sink.counts()) == _rows(event_counts(found["event_outcomes"]))
     for name, path in q.write_event_application(spark, folder).items():
-        ours, batch = state.read(name), spark.read.parquet(path)
+        ours, batch = found[name], spark.read.parquet(path)
         assert ours.columns == batch.columns
         assert ours.exceptAll(batch).isEmpty() and batch.exceptAll(ours).isEmpty(), name
 
