@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrierlake.llm.labelled import Calibration, examples
-from carrierlake.llm.words import blocks, number_words, split_words
+from carrierlake.llm.words import blocks, number_words, release_memory, split_words
 from carrierlake.session import cut_lineage
 
 #: Labelled documents of each class to learn from, and the longest text in bytes that may be one of them.
@@ -32,10 +32,10 @@ START_CHARS = 5
 ERRORS, LEAST = 2.5, 0.1
 NEIGHBOURS = 15
 #: Terms with block maxima, examples in a block, and documents compared at a time.
-COMMON, BLOCK, TOGETHER = 1024, 128, 256
+COMMON, BLOCK, TOGETHER = 1024, 128, 128
 #: A similarity's worth of doubt: neighbours that are hardly similar count little.
 DOUBT = 0.1
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -47,9 +47,9 @@ def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Ar
     words, counts = split_words(pc.utf8_lower(texts))
     code, distinct = number_words(pc.ascii_trim(words, characters=PUNCTUATION))
     start, starts = number_words(pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, START_CHARS), "", " "))
-    row = np.repeat(np.arange(len(counts)), counts)
+    row = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
     first = np.diff(row, prepend=-1) != 0
-    both = [code, len(distinct) + start[code]]
+    both = [code.astype(np.int32), (len(distinct) + start)[code].astype(np.int32)]
     before = np.concatenate([np.where(first, -1, np.roll(c, 1)) for c in both])
     filled = np.tile(pc.not_equal(distinct, "").to_numpy(zero_copy_only=False)[code], 2)
     return np.tile(row, 2)[filled], np.concatenate(both)[filled], before[filled], pa.concat_arrays([distinct, starts])
@@ -66,11 +66,16 @@ class Weights:
         row, term, before, terms = terms_of(texts)
         size = len(terms)
         # A term counts once for each different term before it, so that a passage copied into many examples counts once.
-        seen = np.unique((labels[row] * size + term) * (size + 1) + before + 1) // (size + 1)
+        pairs = labels[row] * size
+        pairs += term
+        pairs *= size + 1
+        pairs += before + 1
+        seen = np.unique(pairs) // (size + 1)
+        del pairs, before
         other, toxic = np.bincount(seen, minlength=2 * size).reshape(2, size)
         lift = np.log((toxic + 0.5) / (other + 0.5)) - np.log((toxic.sum() + 1) / (other.sum() + 1))
         error = np.sqrt(1 / (toxic + 1) + 1 / (other + 1))
-        held = np.bincount(np.unique(row * size + term) % max(size, 1), minlength=size)
+        held = np.bincount(np.unique(row.astype(np.int64) * size + term) % max(size, 1), minlength=size)
         rarity = np.log((1 + len(texts)) / (1 + np.append(held, 0))) + 1
         return cls(terms, rarity * np.append(np.maximum(lift - ERRORS * error, 0) + LEAST, LEAST))
 
@@ -78,7 +83,7 @@ class Weights:
         """Text, term and weight of each entry of the texts' vectors of length 1; unknown terms only add to the length."""
         row, term, _, names = terms_of(texts)
         size = max(len(names), 1)
-        keys, counts = np.unique(row * size + term, return_counts=True)
+        keys, counts = np.unique(row.astype(np.int64) * size + term, return_counts=True)
         row = keys // size
         term = pc.fill_null(pc.index_in(names, self.terms), len(self.terms)).to_numpy()[keys % size]
         weight = (1 + np.log(counts)) * self.weight[term]
@@ -183,8 +188,14 @@ def fit(examples: pa.Table) -> bytes:
                                       for c in ("example_id", "text", "label", "weight"))
     classes = labels.to_numpy().astype(np.int64)
     weights = Weights.learn(texts, classes)
-    index = Index.build(ids.to_numpy(), classes, *weights.vectors(texts))
-    calibrated = Calibration(votes(weights, index, ids, texts)[0], classes, stands_for.to_numpy())
+    parts = list(blocks([pa.record_batch([ids, texts], ["doc_id", "text"])], BLOCK_BYTES))
+    starts = np.append(0, np.cumsum([len(part) for part in parts], dtype=np.int64))
+    vectors = [(row + start, term, weight) for start, part in zip(starts, parts)
+               for row, term, weight in [weights.vectors(part["text"])]]
+    empty = (np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0))
+    index = Index.build(ids.to_numpy(), classes, *(np.concatenate(c) for c in zip(empty, *vectors, strict=True)))
+    vote = np.concatenate([empty[2], *(votes(weights, index, part["doc_id"], part["text"])[0] for part in parts)])
+    calibrated = Calibration(vote, classes, stands_for.to_numpy())
     return pickle.dumps((weights.terms, weights.weight, (index.ids, index.labels, index.row, index.weight, index.start), vars(calibrated)))
 
 
@@ -203,7 +214,10 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, learn: Column, label
     def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
         if held:
-            yield pa.record_batch([pa.array([fit(pa.Table.from_batches(held))], pa.binary())], ["model"])
+            model = fit(pa.Table.from_batches(held))
+            held.clear()
+            release_memory()
+            yield pa.record_batch([pa.array([model], pa.binary())], ["model"])
 
     model = held.repartition(1).mapInArrow(fitted, "model binary").first()
     return bytes(model[0]) if model else fit(pa.table({"example_id": pa.array([], pa.int64()), "text": pa.array([], pa.string()),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -37,3 +38,11 @@ def number_words(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """A code for every word, and the distinct words in the order of their codes."""
     coded = words.dictionary_encode()
     return coded.indices.to_numpy().astype(np.int64), coded.dictionary
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system after a large task, since Python workers stay for further ones."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
