@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from carrierlake.llm.numbering import number_within
 from carrierlake.llm.words import blocks, number_words, split_words
-from carrierlake.session import cut_lineage
+from carrierlake.session import cut_lineage, scratch_path
 
 #: Bytes of text handled at once in a task.
 BLOCK_BYTES = 16_000_000
@@ -104,12 +104,12 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
             columns = [block["doc_id"].take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start),
                        pa.array(length), pa.array([crc32(x.tobytes()) for x in own], pa.int64())]
             if with_ids:
-                columns.append(pa.array([x.astype(np.int64) for x in own], pa.list_(pa.int64())))
+                columns.append(pa.array([x.astype(np.int32) for x in own], pa.list_(pa.int32())))
             yield pa.record_batch(columns, names)
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        cut, PIECE_COLUMNS + (", ids array<long>" if with_ids else ""))
+        cut, PIECE_COLUMNS + (", ids array<int>" if with_ids else ""))
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> pd.DataFrame:
@@ -186,8 +186,18 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1,
                    with_ids: bool = False) -> DataFrame:
-    """Tokenise documents and pack them: one row per piece, with its sequence and place there."""
-    return pack_pieces(cut_lineage(token_pieces(documents, tokenizer, capacity, end_id, with_ids)), capacity)
+    """Tokenise documents and pack them: one row per piece, with its sequence and place there.
+
+    With ``with_ids`` the pieces carry their token ids.  These are stored once, as compressed columns, and only join the
+    pieces when all places are known.
+    """
+    pieces = token_pieces(documents, tokenizer, capacity, end_id, with_ids)
+    if not with_ids:
+        return pack_pieces(cut_lineage(pieces), capacity)
+    path = scratch_path(documents.sparkSession, "token-pieces")
+    pieces.withColumn("_piece", F.monotonically_increasing_id()).write.parquet(path)
+    stored = documents.sparkSession.read.parquet(path)
+    return pack_pieces(stored.drop("ids"), capacity).join(stored.select("_piece", "ids"), "_piece").drop("_piece")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
