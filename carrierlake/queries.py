@@ -195,6 +195,13 @@ def billing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reports.billing_reconciliation(invoice_rating(spark, folder), _models(spark, folder).bills)
 
 
+def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's chance to churn within three months; saves the model and the chances of those in service now."""
+    from carrierlake.plans.prediction import predict_churn
+    from carrierlake.session import scratch_path
+    return predict_churn(_models(spark, folder), scratch_path(spark, "churn-prediction"))
+
+
 # Change log --------------------------------------------------------------------
 
 def _start_tables(t: TableSource, names=None) -> dict[str, DataFrame]:
