@@ -32,7 +32,7 @@ START_CHARS = 5
 ERRORS, LEAST = 2.5, 0.1
 NEIGHBOURS = 15
 #: Terms with block maxima, examples in a block, and documents compared at a time.
-COMMON, BLOCK, TOGETHER = 1024, 128, 128
+COMMON, BLOCK, TOGETHER = 1024, 128, 48
 #: A similarity's worth of doubt: neighbours that are hardly similar count little.
 DOUBT = 0.1
 BLOCK_BYTES = 1_000_000
@@ -62,21 +62,30 @@ class Weights:
         self.terms, self.weight = terms, weight
 
     @classmethod
-    def learn(cls, texts: pa.Array, labels: np.ndarray) -> Weights:
-        row, term, before, terms = terms_of(texts)
-        size = len(terms)
+    def learn(cls, parts: list[tuple[pa.Array, np.ndarray]]) -> Weights:
+        """Learn from texts and their labels, given in parts of which only the distinct terms and pairs are held."""
+        terms, held, pairs, many = pa.array([], pa.string()), np.zeros(0, dtype=np.int64), [np.zeros(0, dtype=np.int64)], 0
+        for texts, labels in parts:
+            row, term, before, names = terms_of(texts)
+            found = pc.index_in(names, terms)
+            new = found.is_null().to_numpy(zero_copy_only=False)
+            code = np.where(new, len(terms) + new.cumsum() - 1, pc.fill_null(found, 0).to_numpy())
+            terms = pa.concat_arrays([terms, names.filter(pa.array(new))])
+            own = np.unique(row.astype(np.int64) * len(names) + term) % max(len(names), 1)
+            held = np.pad(held, (0, len(terms) - len(held))) + np.bincount(code[own], minlength=len(terms))
+            before = np.where(before < 0, -1, code[before]) if len(before) else before
+            pairs.append(np.unique((labels[row] << 62) + (code[term] << 31) + before + 1))
+            many += len(texts)
         # A term counts once for each different term before it, so that a passage copied into many examples counts once.
-        pairs = labels[row] * size
-        pairs += term
-        pairs *= size + 1
-        pairs += before + 1
-        seen = np.unique(pairs) // (size + 1)
-        del pairs, before
-        other, toxic = np.bincount(seen, minlength=2 * size).reshape(2, size)
+        size = len(terms)
+        counts = np.zeros(2 * size, dtype=np.int64)
+        for some in range(16):  # a sixteenth of the terms at a time, to spare memory
+            seen = np.unique(np.concatenate([p[(p >> 31 & 15) == some] for p in pairs]))
+            counts += np.bincount((seen >> 62) * size + (seen >> 31 & 2 ** 31 - 1), minlength=2 * size)
+        other, toxic = counts.reshape(2, size)
         lift = np.log((toxic + 0.5) / (other + 0.5)) - np.log((toxic.sum() + 1) / (other.sum() + 1))
         error = np.sqrt(1 / (toxic + 1) + 1 / (other + 1))
-        held = np.bincount(np.unique(row.astype(np.int64) * size + term) % max(size, 1), minlength=size)
-        rarity = np.log((1 + len(texts)) / (1 + np.append(held, 0))) + 1
+        rarity = np.log((1 + many) / (1 + np.append(held, 0))) + 1
         return cls(terms, rarity * np.append(np.maximum(lift - ERRORS * error, 0) + LEAST, LEAST))
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -187,12 +196,12 @@ def fit(examples: pa.Table) -> bytes:
     ids, texts, labels, stands_for = (pa.concat_arrays(examples[c].chunks) if len(examples) else pa.array([], examples[c].type)
                                       for c in ("example_id", "text", "label", "weight"))
     classes = labels.to_numpy().astype(np.int64)
-    weights = Weights.learn(texts, classes)
     parts = list(blocks([pa.record_batch([ids, texts], ["doc_id", "text"])], BLOCK_BYTES))
     starts = np.append(0, np.cumsum([len(part) for part in parts], dtype=np.int64))
-    vectors = [(row + start, term, weight) for start, part in zip(starts, parts)
+    weights = Weights.learn([(part["text"], classes[start:start + len(part)]) for start, part in zip(starts, parts)])
+    vectors = [((row + start).astype(np.int32), term.astype(np.int32), weight.astype(np.float32)) for start, part in zip(starts, parts)
                for row, term, weight in [weights.vectors(part["text"])]]
-    empty = (np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0))
+    empty = (np.empty(0, dtype=np.int32), np.empty(0, dtype=np.int32), np.empty(0, dtype=np.float32))
     index = Index.build(ids.to_numpy(), classes, *(np.concatenate(c) for c in zip(empty, *vectors, strict=True)))
     vote = np.concatenate([empty[2], *(votes(weights, index, part["doc_id"], part["text"])[0] for part in parts)])
     calibrated = Calibration(vote, classes, stands_for.to_numpy())
