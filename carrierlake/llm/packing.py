@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from carrierlake.llm.numbering import number_within
-from carrierlake.llm.words import blocks, number_words, split_words
+from carrierlake.llm.words import blocks, number_words, release_memory, split_words
 from carrierlake.session import cut_lineage, scratch_path
 
 #: Bytes of text handled at once in a task.
@@ -106,6 +106,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
             if with_ids:
                 columns.append(pa.array([x.astype(np.int32) for x in own], pa.list_(pa.int32())))
             yield pa.record_batch(columns, names)
+        release_memory()
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(

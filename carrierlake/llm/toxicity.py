@@ -199,10 +199,13 @@ def fit(examples: pa.Table) -> bytes:
     parts = list(blocks([pa.record_batch([ids, texts], ["doc_id", "text"])], BLOCK_BYTES))
     starts = np.append(0, np.cumsum([len(part) for part in parts], dtype=np.int64))
     weights = Weights.learn([(part["text"], classes[start:start + len(part)]) for start, part in zip(starts, parts)])
+    release_memory()
     vectors = [((row + start).astype(np.int32), term.astype(np.int32), weight.astype(np.float32)) for start, part in zip(starts, parts)
                for row, term, weight in [weights.vectors(part["text"])]]
     empty = (np.empty(0, dtype=np.int32), np.empty(0, dtype=np.int32), np.empty(0, dtype=np.float32))
     index = Index.build(ids.to_numpy(), classes, *(np.concatenate(c) for c in zip(empty, *vectors, strict=True)))
+    del vectors
+    release_memory()
     vote = np.concatenate([empty[2], *(votes(weights, index, part["doc_id"], part["text"])[0] for part in parts)])
     calibrated = Calibration(vote, classes, stands_for.to_numpy())
     return pickle.dumps((weights.terms, weights.weight, (index.ids, index.labels, index.row, index.weight, index.start), vars(calibrated)))
@@ -258,6 +261,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn: Column, label
         for block in blocks(batches, BLOCK_BYTES):
             scores, evidence = scorer(block["doc_id"], block["text"])
             yield pa.record_batch([block["doc_id"], pa.array(scores), evidence], ["doc_id", "score", "nearest_examples"])
+        release_memory()
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         score, "doc_id long, score double, nearest_examples array<long>")
@@ -271,5 +275,6 @@ def remove_toxic(documents: DataFrame, labels: DataFrame, learn: Column, thresho
         scorer = _scorer(model)
         for block in blocks(batches, BLOCK_BYTES):
             yield block.filter(pa.array(scorer(pc.cast(block["doc_id"], pa.int64()), block["text"])[0] < threshold))
+        release_memory()
 
     return documents.mapInArrow(keep, documents.schema)
