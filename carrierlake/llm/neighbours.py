@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from carrierlake.session import cut_lineage
 
-#: Distinct vectors to learn the parts from; a quarter of them more to find how many parts a query needs.
-SAMPLE = 6000
+#: Distinct vectors to learn from: four fifths for the parts, the rest to find how many parts a query needs.
+SAMPLE = 7500
 PARTS = 16
 #: Share of the true neighbours that the parts searched must hold on the sample.
 RECALL = 0.96
@@ -70,7 +70,7 @@ class Router:
     """A softmax classifier from vectors to parts, and how many parts a query has to look through."""
 
     def __init__(self, vectors: np.ndarray, parts: int, recall: float, many: int, steps: int = 300):
-        trained, tested = vectors[:SAMPLE], vectors[SAMPLE:]
+        trained, tested = np.split(vectors, [-(-len(vectors) * 4 // 5)])
         self.weights, self.probes = np.zeros((vectors.shape[1] + 1, parts)), parts
         if len(trained) < parts * LINKS:
             return  # few vectors: all parts are searched
@@ -125,7 +125,7 @@ def nearest_neighbours(vectors: DataFrame, query: Column, many: int = 20, parts:
     salted = rows.groupBy("embedding", F.pmod(F.xxhash64("vec_id"), F.lit(SALTS)).alias("salt")).agg(
         smallest(F.collect_list("vec_id")).alias("ids"))
     distinct = cut_lineage(salted.groupBy("embedding").agg(smallest(F.flatten(F.collect_list("ids"))).alias("ids")))
-    sample = distinct.orderBy(F.xxhash64("embedding")).limit(SAMPLE + SAMPLE // 4).select("embedding").toPandas()
+    sample = distinct.orderBy(F.xxhash64("embedding")).limit(SAMPLE).select("embedding").toPandas()
     router = Router(np.array(sample["embedding"].tolist() or [[0.0]]), parts, RECALL, many)
 
     def routed(table: DataFrame, columns: str, probes: int) -> DataFrame:
@@ -160,9 +160,10 @@ def nearest_neighbours(vectors: DataFrame, query: Column, many: int = 20, parts:
                 some = queries.iloc[start:start + 500]
                 scores = np.array(some["embedding"].tolist()) @ matrix.T
                 top = min(many + 1, len(ids))
-                best = np.argpartition(-scores, top - 1, axis=1)[:, :top]
-                for own, places, row in zip(some["vec_id"], best, scores, strict=True):
-                    found = sorted((-row[p], i) for p in places for i in ids[p] if i != own)[:many]
+                least = np.partition(scores, -top, axis=1)[:, -top]
+                for own, row, bound in zip(some["vec_id"], scores, least, strict=True):
+                    # All vectors that tie with the last one count, since one of them may have the smallest id.
+                    found = sorted((-row[p], i) for p in np.flatnonzero(row >= bound) for i in ids[p] if i != own)[:many]
                     out += [(own, i, -score) for score, i in found]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from functools import cache
+from secrets import token_bytes
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,9 +90,10 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     return passages.remove_repeated_passages(_read(spark, folder, "documents"))
 
 
+@cache
 def surrogate_key() -> bytes:
-    """The key of all surrogates, from the environment variable SURROGATE_KEY."""
-    return os.environ.get("SURROGATE_KEY", "no secret").encode()
+    """The key of all surrogates, from the environment variable SURROGATE_KEY; without it, one drawn for this process."""
+    return os.environ.get("SURROGATE_KEY", "").encode() or token_bytes(32)
 
 
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Replacement of personal data by surrogates of the same type, format, script and gender.
 
-Surrogates come from keyed permutations: over all strings of the same shape, each has exactly one surrogate and no two
-share one.  So equal entities stay equal and different ones stay different in all documents, without a table of
-entities.  A permutation is repeated while its result breaks a rule that the original keeps, such as a card number's
-check digit; that keeps it one to one.
+The key puts all strings of the same shape in a secret circular order, and a string's surrogate is the next one.  So each
+has exactly one surrogate, never itself, and no two share one: equal entities stay equal and different ones stay
+different in all documents, without a table of entities.  Strings that break a rule which the original keeps, such as a
+card number's check digit, are passed over.  A surname that stands alone later in the text gets the surrogate that it has
+in the full name.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from math import prod
 from pkgutil import get_data
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 #: Characters that may stand for each other: digits, and vowels and consonants of each script.
 CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àâèéêëîïôöùûüäáíóú", "çñß",
-           "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
+           "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "άέήίόύώ"]
 CLASS_OF = {c: (alphabet, i) for alphabet in CLASSES for i, c in enumerate(alphabet)}
 HEX = "0123456789abcdef"
 
@@ -41,8 +42,8 @@ POOL_OF = {name: pool for pool in GIVEN_NAMES.values() for name in pool}
 #: Names that are words too; alone they are not taken for persons.
 WORDS = {name for group, pool in GIVEN_NAMES.items() if group.endswith("word") for name in pool}
 
-CAPITAL, SMALL = "A-ZÀ-ÖØ-ÞА-ЯЁ", "a-zß-öø-ÿа-яё"
-PART = rf"[{CAPITAL}][\w'’-]*[{SMALL}]"
+CAPITAL, SMALL = "A-ZÀ-ÖØ-ÞА-ЯЁΆ-ΏΑ-Ω", "a-zß-öø-ÿа-яёά-ώ"
+PART = rf"[{CAPITAL}](?:[\w-]|['’](?!s\b))*[{SMALL}]"
 #: Up to two surnames, with an initial before and particles between.
 SURNAMES = rf"(?: [{CAPITAL}]\.)?(?: (?:(?:de|del|la|las|los|du|le|von|van|der|den|zu) ){{0,3}}{PART}){{0,2}}"
 NAME = re.compile(rf"\b([{CAPITAL}][{SMALL}]+)(?:-[{CAPITAL}][{SMALL}]+)?\b(?=({SURNAMES}))")
@@ -62,10 +63,17 @@ PHONE = re.compile(
     r"|(?:1[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
     r"|(?:\(0\d{1,4}\)|0\d{1,4})[ ./-]{0,3}\d{3,8}(?:[ .-]\d{2,5}){0,3}"
     r"|\d{9,11})(?!\w)")
+#: What stands before digits that number a thing and are no telephone's.
+THING = re.compile(
+    r"(?i)\b(?:order|invoice|ticket|item|article|account|isbn|commande|facture|bestellung|rechnung|artikel|pedido|factura|заказ)"
+    r"(?: (?:number|numéro|nummer|número|номер|id|no\.?|nr\.?|n°|№))?[ :#]*$")
 
 
 def permute(digits: list[int], sizes: list[int], key: bytes) -> list[int]:
-    """A keyed one-to-one map of numbers with the given sizes of each digit, by Feistel rounds on its two halves."""
+    """The next number in a keyed circular order of all numbers with the given sizes of each digit.
+
+    Feistel rounds on a number's two halves give its place in the order, and the same rounds backwards what stands there.
+    """
     middle = len(digits) // 2
     halves = [digits[:middle], digits[middle:]]
     bounds = [sizes[:middle], sizes[middle:]]
@@ -76,11 +84,19 @@ def permute(digits: list[int], sizes: list[int], key: bytes) -> list[int]:
         for digit, size in zip(half, bound, strict=True):
             value = value * size + digit
         values.append(value)
-    for turn in range(6):
+
+    def turned(turn: int, sign: int) -> None:
         this, other = turn % 2, 1 - turn % 2
         seed = b"%d|%d|%r" % (turn, values[other], sizes)
         drawn = int.from_bytes(b"".join(blake2b(seed, key=key, salt=b"%d" % i).digest() for i in range(1 + len(sizes) // 64)))
-        values[this] = (values[this] + drawn) % limits[this]
+        values[this] = (values[this] + sign * drawn) % limits[this]
+
+    for turn in range(6):
+        turned(turn, 1)
+    place = values[0] * limits[1] + values[1] + 1
+    values[:] = place // limits[1] % limits[0], place % limits[1]
+    for turn in reversed(range(6)):
+        turned(turn, -1)
     out = []
     for value, bound in zip(values, bounds, strict=True):
         half = []
@@ -95,7 +111,10 @@ class Surrogates:
     """Surrogates for strings of each type under one secret key (up to 64 bytes)."""
 
     def __init__(self, key: bytes):
-        self.key = key
+        self.key, self.next_name = key, {}
+        for pool in GIVEN_NAMES.values():
+            order = sorted(pool, key=lambda name: blake2b(name.encode(), key=key).digest())
+            self.next_name.update(zip(order, order[1:] + order[:1], strict=True))
 
     def same_shape(self, value: str, kind: str, alphabet: str = "", keeps: Callable[[str], object] = lambda _: 0) -> str:
         """Exchange letters and digits within their classes, or within ``alphabet``; capitals and signs stay in place."""
@@ -128,16 +147,16 @@ class Surrogates:
     def given_name(self, name: str) -> str:
         if "-" in name:
             return "-".join(map(self.given_name, name.split("-")))
-        pool = POOL_OF.get(name)
-        if not pool:
-            return self.same_shape(name, "given name", keeps=lambda n: n.capitalize() in POOL_OF)
-        return pool[permute([pool.index(name)], [len(pool)], blake2b("".join(pool).encode(), key=self.key).digest())[0]]
+        return self.next_name.get(name) or self.same_shape(name, "given name", keeps=lambda n: n.capitalize() in POOL_OF)
+
+    def surname(self, name: str) -> str:
+        return self.same_shape(name, "surname")
 
     def person(self, value: str) -> str:
         first, *rest = value.split(" ")
         if not rest and first not in POOL_OF:
-            return self.same_shape(first, "surname")
-        return " ".join([self.given_name(first), *(self.same_shape(r, "surname") if r[:1].isupper() else r for r in rest)])
+            return self.surname(first)
+        return " ".join([self.given_name(first), *(self.surname(r) if r[:1].isupper() else r for r in rest)])
 
 
 def luhn(number: str) -> bool:
@@ -146,6 +165,28 @@ def luhn(number: str) -> bool:
     return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
 
 
+def without_overlaps(found: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """The findings in order of their place; of those that overlap the first counts, and of one start the earlier found."""
+    taken, end = [], 0
+    order = {span: i for i, span in enumerate(found)}
+    for span in sorted(order, key=lambda s: (s[0], order[s])):
+        if span[0] >= end:
+            taken.append(span)
+            end = span[1]
+    return taken
+
+
+def alone(text: str, persons: list[str]) -> Iterator[tuple[int, int, str]]:
+    """Where a surname of the persons, of three letters or more, stands in the text as a word."""
+    for name in {part for person in persons for part in person.split(" ")[1:] if part[:1].isupper() and len(part) > 2}:
+        at = text.find(name)
+        while at >= 0:
+            end = at + len(name)
+            if not (text[at - 1:at].isalnum() or text[end:end + 1].isalnum()):
+                yield at, end, "surname"
+            at = text.find(name, end)
+
+
 def entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and type of the personal data in a text; where findings overlap, the earlier pattern counts."""
     found: list[tuple[int, int, str]] = []
@@ -154,15 +195,13 @@ def entities(text: str) -> list[tuple[int, int, str]]:
             ("email", EMAIL, 0, "@" in text), ("secret", SECRET, 1, "=" in text or ":" in text),
             ("access_key", ACCESS_KEY, 1, "IA" in text), ("address", ADDRESS, 0, number), ("card", CARD, 0, number),
             ("phone", PHONE, 0, number), ("person", TITLED, 1, True), ("person", INTRODUCED, 1, True)):
-        found += [(*m.span(group), kind) for m in pattern.finditer(text)] if worth else []
+        found += [(*m.span(group), kind) for m in pattern.finditer(text)
+                  if kind != "phone" or not m[0].isdigit() or not THING.search(text[max(m.start() - 30, 0):m.start()])] if worth else []
     found += [(m.start(), m.end(2), "person") for m in NAME.finditer(text) if m[1] in POOL_OF and (m[2] or m[1] not in WORDS)]
-    taken, end = [], 0
-    order = {span: i for i, span in enumerate(found)}
-    for span in sorted(order, key=lambda s: (s[0], order[s])):
-        if span[0] >= end:
-            taken.append(span)
-            end = span[1]
-    return taken
+    taken = without_overlaps(found)
+    surnames = list(alone(text, [text[a:b] for a, b, kind in taken if kind == "person"]))
+    lone = {span[:2] for span in surnames}  # some are given names too
+    return without_overlaps([span for span in taken if span[:2] not in lone] + surnames)
 
 
 def replace(text: str | None, surrogates: Surrogates) -> tuple[str | None, list[tuple[int, int, str]]]:
@@ -171,7 +210,7 @@ def replace(text: str | None, surrogates: Surrogates) -> tuple[str | None, list[
     out, end = [], 0
     for start, stop, kind in spans:
         value = text[start:stop]
-        if kind in ("email", "address", "person"):
+        if kind in ("email", "address", "person", "surname"):
             new = getattr(surrogates, kind)(value)
         elif kind == "card":
             new = surrogates.same_shape(value, kind, keeps=luhn)

@@ -17,7 +17,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrierlake.llm.labelled import Calibration, examples
@@ -33,6 +34,8 @@ ERRORS, LEAST = 2.5, 0.1
 NEIGHBOURS = 15
 #: Terms with block maxima, examples in a block, and documents compared at a time.
 COMMON, BLOCK, TOGETHER = 1024, 128, 48
+#: Entries of the index that are read at a time.
+ENTRIES = 500_000
 #: A similarity's worth of doubt: neighbours that are hardly similar count little.
 DOUBT = 0.1
 BLOCK_BYTES = 1_000_000
@@ -146,9 +149,13 @@ class Index:
         dense[row[held >= 0], held[held >= 0]] = weight[held >= 0]
         row, term, weight = row[held < 0], term[held < 0], weight[held < 0]
         count = self.start[term + 1] - self.start[term]
-        at = _ranges(self.start[term], count)
-        scores = np.bincount(np.repeat(row * self.blocks * BLOCK, count) + self.row[at], np.repeat(weight, count) * self.weight[at],
-                             minlength=size * self.blocks * BLOCK).astype(np.float32).reshape(size, self.blocks, BLOCK)
+        part = count.cumsum() // ENTRIES
+        scores = np.zeros(size * self.blocks * BLOCK)
+        for some in np.split(np.arange(len(term)), np.flatnonzero(np.diff(part)) + 1):
+            at = _ranges(self.start[term[some]], count[some])
+            scores += np.bincount(np.repeat(row[some] * self.blocks * BLOCK, count[some]) + self.row[at],
+                                  np.repeat(weight[some], count[some]) * self.weight[at], minlength=len(scores))
+        scores = scores.astype(np.float32).reshape(size, self.blocks, BLOCK)
         bound = dense @ self.most + scores.max(2) + 1e-5
         flat, done = scores.reshape(size, -1), np.zeros(bound.shape, dtype=bool)
         same = self.by_id[np.searchsorted(self.ids, own, sorter=self.by_id).clip(max=len(self.ids) - 1)] if len(self.ids) else own[:0]
@@ -236,9 +243,14 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, learn: Column, label
                                                        "label": pa.array([], pa.int32()), "weight": pa.array([], pa.float64())}))
 
 
-def _scorer(model: bytes):
+def _shared(spark: SparkSession, model: bytes) -> Broadcast:
+    """The model as arrays that a worker holds once for all its tasks; its size depends on ``EXAMPLES`` alone."""
+    return spark.sparkContext.broadcast(pickle.loads(model))
+
+
+def _scorer(model: Broadcast):
     """A function from ids and texts to scores and nearest examples."""
-    terms, weight, index, curve = pickle.loads(model)
+    terms, weight, index, curve = model.value
     weights, index, calibrated = Weights(terms, weight), Index(*index), Calibration.__new__(Calibration)
     vars(calibrated).update(curve)
 
@@ -254,14 +266,14 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn: Column, label
     A document isn't its own neighbour.  Null and empty texts get the score of no evidence.  Rows that share an id are
     scored one by one, and other columns are ignored.
     """
-    model = learn_toxicity(documents, labels, learn, label)
+    model = _shared(documents.sparkSession, learn_toxicity(documents, labels, learn, label))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _scorer(model)
         for block in blocks(batches, BLOCK_BYTES):
             scores, evidence = scorer(block["doc_id"], block["text"])
             yield pa.record_batch([block["doc_id"], pa.array(scores), evidence], ["doc_id", "score", "nearest_examples"])
-        release_memory()
+            release_memory()
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         score, "doc_id long, score double, nearest_examples array<long>")
@@ -269,12 +281,12 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn: Column, label
 
 def remove_toxic(documents: DataFrame, labels: DataFrame, learn: Column, threshold: float = 0.3) -> DataFrame:
     """The documents with a score below ``threshold``, unchanged; each row is judged by its own text, whatever its id."""
-    model = learn_toxicity(documents, labels, learn)
+    model = _shared(documents.sparkSession, learn_toxicity(documents, labels, learn))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _scorer(model)
         for block in blocks(batches, BLOCK_BYTES):
             yield block.filter(pa.array(scorer(pc.cast(block["doc_id"], pa.int64()), block["text"])[0] < threshold))
-        release_memory()
+            release_memory()
 
     return documents.mapInArrow(keep, documents.schema)

@@ -247,3 +247,24 @@ def test_nearest_vectors_with_copies_ties_and_odd_rows(spark):
         assert all(math.isclose(s, matrix[i] @ matrix[q], rel_tol=1e-9) for i, s in near)
     assert right >= 0.9 * 5 * len(found)
     assert neighbours.nearest_neighbours(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_ties_go_to_the_smaller_id_and_searching_some_parts_finds_most(spark, monkeypatch):
+    """Vectors of few small numbers tie often; those around 40 centres are found though not all parts are searched."""
+    def nearest(vectors, parts):
+        table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+        rows = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, 10, parts).orderBy("query_id", "rank").collect()
+        scores = vectors[::20] @ vectors.T
+        scores[np.arange(len(scores)), np.arange(0, len(vectors), 20)] = -np.inf
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :10]
+        return np.array([r["vec_id"] for r in rows]).reshape(best.shape), best
+
+    rng = np.random.default_rng(12)
+    found, best = nearest(rng.integers(1, 4, (900, 4)).astype(float), 1)
+    assert (found == best).all()
+    searched = []
+    built = neighbours.Router.__init__
+    monkeypatch.setattr(neighbours.Router, "__init__", lambda self, *a: (built(self, *a), searched.append(self.probes))[0])
+    found, best = nearest(rng.normal(size=(40, 16))[np.arange(3000) % 40] * 2 + rng.normal(size=(3000, 16)) / 2, 16)
+    assert searched[0] < 12
+    assert np.mean([len(set(f) & set(b)) for f, b in zip(found, best, strict=True)]) >= 9
