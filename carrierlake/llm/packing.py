@@ -23,8 +23,8 @@ from carrierlake.llm.numbering import number_within
 from carrierlake.llm.words import blocks, number_words, release_memory, split_words
 from carrierlake.session import cut_lineage, scratch_path
 
-#: Bytes of text handled at once in a task.
-BLOCK_BYTES = 16_000_000
+#: Bytes of text whose distinct words are encoded at once in a task, and words (a longer text's: all) whose ids are then laid out.
+BLOCK_BYTES, LAID_OUT = 16_000_000, 250_000
 
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLAN_COLUMNS = ["length", "first_rank", "count", "first_sequence", "offset", "per_sequence"]
@@ -70,17 +70,22 @@ class WordIds:
         return [token.id for token in self.tokenizer.model.tokenize(letters)] + sign
 
 
-def document_ids(texts: pa.Array, word_ids: WordIds, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in a row, each text followed by ``end_id``, and where each text ends."""
+def document_ids(texts: pa.Array, word_ids: WordIds, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For some texts at a time: their places, their ids in a row, each text followed by ``end_id``, and where each ends."""
     words, counts = split_words(texts)
     codes, vocabulary = number_words(words)
-    codes = np.insert(codes, counts.cumsum(), len(vocabulary))  # the end of a text is one more word
+    codes = np.insert(codes.astype(np.int32), counts.cumsum(), len(vocabulary))  # the end of a text is one more word
+    del words
     ids = [*map(word_ids, vocabulary.to_pylist()), [end_id]]
     lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
     flat = np.fromiter(chain.from_iterable(ids), dtype="<u4", count=lengths.sum())
-    starts, each = lengths.cumsum() - lengths, lengths[codes]
-    ends = each.cumsum()
-    return flat[np.repeat(starts[codes] - ends + each, each) + np.arange(ends[-1])], ends[codes == len(vocabulary)]
+    del ids
+    starts, last = lengths.cumsum() - lengths, (counts + 1).cumsum()
+    for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(last // LAID_OUT)) + 1):
+        own = codes[last[some[0]] - counts[some[0]] - 1:last[some[-1]]]
+        each = lengths[own]
+        ends = each.cumsum()
+        yield some, flat[np.repeat(starts[own] - ends + each, each) + np.arange(ends[-1])], ends[own == len(vocabulary)]
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int, with_ids: bool = False) -> DataFrame:
@@ -91,22 +96,22 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_ids = WordIds(tokenizer)
-        for block in blocks(batches, BLOCK_BYTES):
-            ids, ends = document_ids(block["text"], word_ids, end_id)
+        for doc_id, (some, ids, ends) in ((block["doc_id"], laid_out) for block in blocks(batches, BLOCK_BYTES)
+                                          for laid_out in document_ids(block["text"], word_ids, end_id)):
             sizes = np.diff(ends, prepend=0)
             pieces = -(-sizes // capacity)
-            row = np.repeat(np.arange(len(block)), pieces)
+            row = np.repeat(np.arange(len(some)), pieces)
             piece = np.arange(len(row)) - np.repeat(pieces.cumsum() - pieces, pieces)
             start = piece * capacity
             length = np.minimum(capacity, sizes[row] - start)
             first = (ends - sizes)[row] + start
             own = [ids[a:a + n] for a, n in zip(first, length, strict=True)]
-            columns = [block["doc_id"].take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start),
+            columns = [doc_id.take(pa.array(some[row])), pa.array(piece, pa.int32()), pa.array(start),
                        pa.array(length), pa.array([crc32(x.tobytes()) for x in own], pa.int64())]
             if with_ids:
                 columns.append(pa.array([x.astype(np.int32) for x in own], pa.list_(pa.int32())))
             yield pa.record_batch(columns, names)
-        release_memory()
+            release_memory()
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
