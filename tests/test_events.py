@@ -121,3 +121,15 @@ def test_events_act_on_what_earlier_events_made(spark, sf001):
     days = {d: (day[d].date() - dt.date(1970, 1, 1)).days for d in (5, 7)}
     assert ends == {1: (0, days[5]), 2: (0, days[7]), 3: (1, None)}
     assert [r.subscriptions_ended for r in app.churns().collect()] == [2]
+
+
+def test_network_readings_carry_their_event(spark, case):
+    """One reading for each applied network event, on its day and with its measures; counts that are missing are 0."""
+    folder, expected = case
+    events = _pd(spark, folder, "business_events").drop_duplicates("event_id")
+    events = events[(events.event_type == "network") & ~events.event_id.isin(list(expected["reasons"]))]
+    want = {e: (n["customer_id"], t.date(), n["signal_strength"], n["dropped_calls"] or 0, n["data_speed_mbps"], n["outage_minutes"] or 0)
+            for e, t, n in zip(events.event_id, events.ts, events.network, strict=True)}
+    rows = q.network_reading_append(spark, folder).collect()
+    assert len(rows) == len(want) and want == {
+        r.source_event_id: (r.customer_id, r.event_date, r.signal_strength, r.dropped_calls, r.data_speed_mbps, r.outage_minutes) for r in rows}
