@@ -7,6 +7,7 @@ import os
 import pytest
 
 from carrierlake import queries as q
+from carrierlake.sources import changelog
 
 PLAN_QUERIES = ["stg_customers", "int_customers_enriched", "int_customer_support_summary",
                 "int_customer_network_summary", "fct_monthly_revenue", "dim_customers", "fct_churn_events",
@@ -49,3 +50,12 @@ def test_scan_reads_only_needed_columns(spark):
     text = plan_text(q.monthly_revenue_trend(spark, folder))
     schema = [ln for ln in text.splitlines() if ln.startswith("ReadSchema")][0]
     assert "first_name" not in schema and "payment_status" not in schema and "total_amount" in schema
+
+
+def test_change_records_are_not_sorted_where_they_are_read(spark):
+    log = spark.createDataFrame([("db.customers", 0, i % 5, "{}") for i in range(20)],
+                                "topic string, partition int, offset long, value string")
+    found = changelog.distinct_records(log)
+    assert found.count() == 5
+    before_exchange = found._jdf.queryExecution().toString().rpartition("Exchange")[2]
+    assert "Sort" not in before_exchange and "Aggregate" not in before_exchange
