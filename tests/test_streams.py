@@ -20,6 +20,7 @@ from carrierlake.specs import TABLE_NAMES
 from carrierlake.streaming.aggregates import start_usage_totals
 from carrierlake.streaming.cdc import start_cdc_stream, start_clock
 from carrierlake.streaming.events import EventLogApply, event_counts, start_event_stream
+from carrierlake.streaming.resume import write_in_batches
 from carrierlake.streaming.versioned import VersionedTables
 
 
@@ -82,6 +83,17 @@ def test_event_stream_equals_batch_after_a_failure_inside_a_batch(spark, monkeyp
         assert ours.exceptAll(batch).isEmpty() and batch.exceptAll(ours).isEmpty(), name
 
 
+def test_a_table_is_written_in_batches_of_several_files(spark):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id", "timestamp_seconds(if(id % 100 = 0, null, id % 50)) as at")
+    path = f"{tempfile.mkdtemp(prefix='batches-')}/rows"
+    files = write_in_batches(rows, "at", path)
+    found = spark.read.parquet(path)
+    assert files == 4 and len(found.inputFiles()) == 8 and _rows(found) == _rows(rows)
+    spans = found.groupBy(F.input_file_name()).agg(F.min("at"), F.max("at"), F.count_if(F.col("at").isNull())).collect()
+    early, late = [s for s in spans if s[3]], [s for s in spans if not s[3]]
+    assert len(early) == len(late) == 4 and max(s[2] for s in early) < min(s[1] for s in late)
+
+
 def test_clock_ticks_without_new_data(spark):
     root = tempfile.mkdtemp(prefix="clock-")
     ticks = []
