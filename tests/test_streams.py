@@ -107,6 +107,20 @@ def test_clock_ticks_without_new_data(spark):
     assert len(ticks) >= 2
 
 
+def test_clock_waits_for_a_whole_interval_after_its_first_tick(spark):
+    """Started a second before a round time of day, at which a trigger would be due."""
+    ticks = []
+    time.sleep((8 - time.time()) % 10)
+    clock = start_clock(spark, lambda: ticks.append(time.monotonic()), f"{tempfile.mkdtemp(prefix='clock-')}/checkpoint", "10 seconds")
+    try:
+        end = time.monotonic() + 60
+        while len(ticks) < 2 and time.monotonic() < end:
+            time.sleep(0.2)
+    finally:
+        clock.stop()
+    assert 9.9 < ticks[1] - ticks[0] < 20
+
+
 def test_a_mart_is_exchanged_for_its_new_version(spark):
     root = tempfile.mkdtemp(prefix="marts-")
     for rows in (3, 5):
